@@ -1,0 +1,12 @@
+-- Counted sessions per variant, and those that began before the assignment date.
+WITH labelled AS (
+  SELECT a.variant, s.session_id,
+         bool_or(CAST(s.session_start AS DATE) < a.assignment_date) AS before
+  FROM shop_sessions s JOIN experiment_assignments a ON s.user_id = a.user_id
+  WHERE a.experiment_name = 'ffl_checkout_banner'
+  GROUP BY a.variant, s.session_id
+)
+SELECT variant, count(*)::BIGINT AS sessions,
+       count(*) FILTER (WHERE before)::BIGINT AS sessions_before,
+       (count(*) FILTER (WHERE before))::DOUBLE / NULLIF(count(*), 0) AS share_before
+FROM labelled GROUP BY variant

@@ -1,0 +1,40 @@
+"""Plain-SQL statements of what some analyses return, for cross-checking.
+
+Each ``<name>.sql`` file beside an analysis states its result in standard SQL
+over the raw store tables (registered as views under their table names), so
+an independent engine can recompute it. They describe results; the Spark
+plans do not use them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_AREAS = ("experiments", "funnel", "channels", "quality", "enrich", "tables")
+
+
+def statement(name: str) -> str | None:
+    """The SQL statement for analysis ``name``, or None when there is none."""
+    for area in _AREAS:
+        try:
+            folder = resources.files(f"shopmetrics.plans.{area}")
+        except ModuleNotFoundError:
+            continue
+        candidate = folder / f"{name}.sql"
+        if candidate.is_file():
+            return candidate.read_text()
+    return None
+
+
+def all_statements() -> dict[str, str]:
+    """Every available statement, keyed by analysis name."""
+    found: dict[str, str] = {}
+    for area in _AREAS:
+        try:
+            folder = resources.files(f"shopmetrics.plans.{area}")
+        except ModuleNotFoundError:
+            continue
+        for item in folder.iterdir():
+            if item.name.endswith(".sql"):
+                found[item.name[: -len(".sql")]] = item.read_text()
+    return dict(sorted(found.items()))
