@@ -75,3 +75,11 @@ def funnel_report(spark: SparkSession, folder: str, output: str | None = None) -
     out = output or run_dir(spark, "funnel_report")
     fu.funnel_report(t.events, t.users, t.products).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def purchase_propensity_model(spark: SparkSession, folder: str, cut: str = "2026-05-15") -> DataFrame:
+    """Purchase probability of each session from the cut date on, learned from earlier ones."""
+    from shopmetrics.plans.propensity import purchase_propensity
+
+    t = ShopTables(spark, folder)
+    return purchase_propensity(t.events, t.sessions, t.users, t.products, cut)

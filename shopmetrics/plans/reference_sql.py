@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from importlib import resources
 
-_AREAS = ("experiments", "funnel", "channels", "quality", "enrich", "tables")
+_PACKAGES = tuple(
+    f"shopmetrics.plans.{area}" for area in ("experiments", "funnel", "channels", "quality", "enrich", "tables")
+) + ("shopmetrics.streaming",)
 
 
 def statement(name: str) -> str | None:
     """The SQL statement for analysis ``name``, or None when there is none."""
-    for area in _AREAS:
+    for package in _PACKAGES:
         try:
-            folder = resources.files(f"shopmetrics.plans.{area}")
+            folder = resources.files(package)
         except ModuleNotFoundError:
             continue
         candidate = folder / f"{name}.sql"
@@ -29,9 +31,9 @@ def statement(name: str) -> str | None:
 def all_statements() -> dict[str, str]:
     """Every available statement, keyed by analysis name."""
     found: dict[str, str] = {}
-    for area in _AREAS:
+    for package in _PACKAGES:
         try:
-            folder = resources.files(f"shopmetrics.plans.{area}")
+            folder = resources.files(package)
         except ModuleNotFoundError:
             continue
         for item in folder.iterdir():
