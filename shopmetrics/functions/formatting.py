@@ -15,7 +15,7 @@ def fixed(value: Column | str, places: int) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     rounded = F.round(value.cast("double"), places)
     rounded = F.when(rounded == 0, F.lit(0.0)).otherwise(rounded)
-    return F.format_string(f"%.{places}f", rounded)
+    return F.when(rounded.isNotNull(), F.format_string(f"%.{places}f", rounded))
 
 
 def percent(value: Column | str, places: int = 2) -> Column:
