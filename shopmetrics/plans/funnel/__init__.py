@@ -272,15 +272,20 @@ def fit_stage_rates(events: DataFrame, products: DataFrame, users: DataFrame) ->
 def approx_funnel_counts(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """The three-stage funnel with HyperLogLog++ distinct counts, in one pass.
 
-    Each sketch merges map-side, so the cost does not grow with the number
-    of distinct sessions. ``relative_error`` is the sketch's standard error.
+    One sketch per stage, grouped by event type, so each row updates a single
+    sketch; sketches merge map-side, so the cost does not grow with the
+    number of distinct sessions. ``relative_error`` is the sketch's standard
+    error. One row, zeros on empty input.
     """
     stage_rows = events.filter(
         F.col("session_id").isNotNull() & F.col("event_type").isin(*BASIC_STAGES.values())
     )
-    return stage_rows.agg(
+    per_stage = stage_rows.groupBy("event_type").agg(
+        F.approx_count_distinct("session_id", relative_error).alias("sessions")
+    )
+    return per_stage.agg(
         *[
-            F.approx_count_distinct(F.when(F.col("event_type") == stage, F.col("session_id")), relative_error)
+            F.coalesce(F.max(F.when(F.col("event_type") == stage, F.col("sessions"))), F.lit(0))
             .cast("double")
             .alias(name)
             for name, stage in BASIC_STAGES.items()

@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.session import shared_dir
+
 PRODUCT_TYPES = ("handgun", "rifle", "ammo", "accessory")
 CATEGORICAL = ("state", "device_type", "traffic_source")
 
@@ -59,10 +61,12 @@ def session_features(
 
 
 def _pipeline(product_types: Sequence[str]) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL),
+        outputCols=[f"{c}_index" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORICAL],
         outputCols=[f"{c}_vector" for c in CATEGORICAL],
@@ -72,8 +76,8 @@ def _pipeline(product_types: Sequence[str]) -> Pipeline:
         inputCols=[f"touched_{k}" for k in product_types] + [f"{c}_vector" for c in CATEGORICAL],
         outputCol="features",
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_propensity(features: DataFrame, product_types: Sequence[str] = PRODUCT_TYPES) -> PipelineModel:
@@ -104,10 +108,14 @@ def purchase_propensity(
 ) -> DataFrame:
     """Train on sessions starting before ``cut``; score the sessions from ``cut`` on."""
     features = session_features(events, sessions, users, products)
+    # Written once to the shared checkpoint folder: training reads it several times.
+    shared_dir(features.sparkSession)
+    features = features.checkpoint()
     boundary = F.to_timestamp_ntz(F.lit(f"{cut} 00:00:00"))
     train = features.filter(F.col("session_start") < boundary)
     new = features.filter(F.col("session_start") >= boundary)
-    return score_sessions(fit_propensity(train), new)
+    model = fit_propensity(train)
+    return score_sessions(model, new)
 
 
 def held_out_auc(scored: DataFrame) -> float:

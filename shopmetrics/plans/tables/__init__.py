@@ -36,15 +36,17 @@ from shopmetrics.sources.schema import (
 EVENTS_BY_DAY = T.StructType(RAW_EVENTS.fields + [T.StructField("event_date", T.DateType(), True)])
 
 
-def write_events_by_day(events: DataFrame, path: str, files_per_day: int = 4) -> None:
+def write_events_by_day(events: DataFrame, path: str, num_partitions: int | None = None) -> None:
     """Write events below ``path`` in one folder per event date (event_date=YYYY-MM-DD).
 
-    Only the dates present in ``events`` are replaced; other days stay. Each
-    day is spread over up to ``files_per_day`` writers by a hash of the event
-    id, so one busy day is not written by a single task.
+    Only the dates present in ``events`` are replaced; other days stay. Rows
+    are range-partitioned on (event_date, event_id): each writer takes a
+    contiguous run of days, so most days land in one file, and the sampled
+    range bounds split a busy day across several writers.
     """
     dated = events.withColumn("event_date", F.to_date("event_timestamp"))
-    spread = dated.repartition(F.col("event_date"), F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
+    keys = (F.col("event_date"), F.col("event_id"))
+    spread = dated.repartitionByRange(num_partitions, *keys) if num_partitions else dated.repartitionByRange(*keys)
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -121,14 +123,25 @@ def _load_one(
     extra_copies = staged.filter(F.col("_reason").isNull() & (F.col("_copies") > 1)).select(
         F.lit(REASON_REPEATED_ROW).alias("reason"), raw_row.alias("raw_row"), (F.col("_copies") - 1).alias("copies")
     )
-    (
-        rejected.unionByName(extra_copies)
-        .withColumn("table_name", F.lit(name))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_name")
-        .parquet(f"{root}/_quarantine")
-    )
+    rejected.unionByName(extra_copies).write.mode("overwrite").parquet(f"{root}/_quarantine/table_name={name}")
+
+
+def load_levels() -> list[list[str]]:
+    """The store tables grouped by depth in the foreign-key graph, parents first.
+
+    Tables of one level reference only tables of earlier levels, so a level's
+    tables can be settled in any order.
+    """
+    parents = {name: {p for c, _, p, _ in FOREIGN_KEYS if c == name} for name in LOAD_ORDER}
+    depth: dict[str, int] = {}
+    while len(depth) < len(LOAD_ORDER):
+        for name in LOAD_ORDER:
+            if name not in depth and all(p in depth for p in parents[name]):
+                depth[name] = 1 + max((depth[p] for p in parents[name]), default=-1)
+    levels: dict[int, list[str]] = {}
+    for name in LOAD_ORDER:
+        levels.setdefault(depth[name], []).append(name)
+    return [levels[d] for d in sorted(levels)]
 
 
 def load_store_tables(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -139,13 +152,15 @@ def load_store_tables(spark: SparkSession, raw: Mapping[str, DataFrame], root: s
     a row already loaded into the parent table; at most one copy of identical
     rows loads. Every other row goes to ``root/_quarantine`` with its table,
     reason and raw row (one quarantine row per distinct raw row, with its
-    number of copies). Values are never trimmed or recased. Each table is
-    overwritten, so a rerun after a stop gives the same tables.
+    number of copies); each table's rows sit in ``table_name=<table>``. Values
+    are never trimmed or recased. Each table is overwritten, so a rerun after
+    a stop gives the same tables.
 
     Returns the per-table counts: rows_read, rows_loaded, rows_quarantined.
     """
-    for name in LOAD_ORDER:
-        _load_one(spark, name, raw[name], root)
+    for level in load_levels():
+        for name in level:
+            _load_one(spark, name, raw[name], root)
     frames = []
     for name in LOAD_ORDER:
         staged = spark.read.parquet(f"{root}/_staging/{STORED_NAMES[name]}")
