@@ -38,12 +38,15 @@ def create_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write their tables, checkpoints and stream progress below it. When
-    the setting is missing (a local run) a fresh folder is made and
-    registered, so that later calls in the session agree.
+    Jobs write their tables, checkpoints and stream progress below it. In a
+    local run without the setting a fresh folder is made and registered, so
+    later calls in the session agree; on a cluster the setting is required,
+    because a folder on the driver's disk is not visible to executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="shopmetrics-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
