@@ -190,10 +190,19 @@ def ab_test_by_experiment(
     treatment: str = TREATMENT,
     alpha: float = 0.05,
 ) -> DataFrame:
-    """The A/B test for every non-null experiment at once, one row each."""
+    """The A/B test for every non-null experiment at once, one row each.
+
+    An experiment whose users have no sessions still appears, with zero
+    counts and NULL statistics.
+    """
     named = assignments.filter(F.col("experiment_name").isNotNull())
     counts = conversion_counts(sessions, named, orders, assignment_columns=["experiment_name"])
-    stats = with_test_statistics(pivot_arms(counts, ["experiment_name"], control, treatment), alpha)
+    arms = pivot_arms(counts, ["experiment_name"], control, treatment)
+    every = named.select("experiment_name").distinct().join(arms, "experiment_name", "left")
+    filled = every.select(
+        "experiment_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _ARM_COLUMNS]
+    )
+    stats = with_test_statistics(filled, alpha)
     return stats.select("experiment_name", *_ARM_COLUMNS, *_TEST_COLUMNS)
 
 

@@ -7,13 +7,16 @@ WITH labelled AS (
   SELECT l.experiment_name, l.variant, count(DISTINCT l.session_id) AS sessions, count(DISTINCT o.order_id) AS orders
   FROM labelled l LEFT JOIN shop_orders o ON o.session_id = l.session_id
   GROUP BY l.experiment_name, l.variant
+), experiments AS (
+  SELECT DISTINCT experiment_name FROM experiment_assignments WHERE experiment_name IS NOT NULL
 ), arms AS (
-  SELECT experiment_name,
-         coalesce(max(CASE WHEN variant = 'control' THEN sessions END), 0) AS nc,
-         coalesce(max(CASE WHEN variant = 'control' THEN orders END), 0) AS xc,
-         coalesce(max(CASE WHEN variant = 'treatment' THEN sessions END), 0) AS nt,
-         coalesce(max(CASE WHEN variant = 'treatment' THEN orders END), 0) AS xt
-  FROM conv GROUP BY experiment_name
+  SELECT e.experiment_name,
+         coalesce(max(CASE WHEN c.variant = 'control' THEN c.sessions END), 0) AS nc,
+         coalesce(max(CASE WHEN c.variant = 'control' THEN c.orders END), 0) AS xc,
+         coalesce(max(CASE WHEN c.variant = 'treatment' THEN c.sessions END), 0) AS nt,
+         coalesce(max(CASE WHEN c.variant = 'treatment' THEN c.orders END), 0) AS xt
+  FROM experiments e LEFT JOIN conv c ON c.experiment_name = e.experiment_name
+  GROUP BY e.experiment_name
 ), rates AS (
   SELECT *, xc::DOUBLE / NULLIF(nc, 0) AS control_rate, xt::DOUBLE / NULLIF(nt, 0) AS treatment_rate,
          (xt + xc)::DOUBLE / NULLIF(nt + nc, 0) AS r

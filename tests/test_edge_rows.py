@@ -138,3 +138,19 @@ def test_repartitioning_changes_nothing(t):
         )
     )
     assert base == shuffled
+
+
+def test_experiment_without_sessions_still_reported(spark, t):
+    from tests.fixtures import _frame
+
+    extra = _frame(spark, "experiment_assignments", [{"user_id": 99, "experiment_name": "exp_c", "variant": "control"}])
+    rows = _by(
+        ex.ab_test_by_experiment(t["shop_sessions"], t["experiment_assignments"].unionByName(extra), t["shop_orders"]),
+        "experiment_name",
+    )
+    assert set(rows) == {"exp_a", "exp_b", "exp_c"}
+    c = rows["exp_c"]
+    assert (c.control_sessions, c.control_orders, c.treatment_sessions, c.treatment_orders) == (0, 0, 0, 0)
+    assert c.z is None and c.p_value is None and c.significant is False
+    a = rows["exp_a"]
+    assert (a.control_sessions, a.control_orders, a.treatment_sessions, a.treatment_orders) == (4, 2, 3, 3)
