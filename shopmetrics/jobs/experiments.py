@@ -115,3 +115,14 @@ def format_metrics(spark: SparkSession, folder: str, experiment: str = ex.DEFAUL
         fixed("p_value", 4).alias("p_value_text"),
         "significant",
     )
+
+
+def experiment_srm_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample-ratio mismatch of the control/treatment split, per experiment."""
+    return ex.sample_ratio_check(ShopTables(spark, folder).assignments)
+
+
+def ab_revenue_per_session(spark: SparkSession, folder: str, experiment: str = ex.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Revenue per session by arm for one experiment, with Welch's test."""
+    t = ShopTables(spark, folder)
+    return ex.revenue_per_session(t.sessions, t.assignments, t.orders, experiment)

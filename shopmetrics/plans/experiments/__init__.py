@@ -488,3 +488,102 @@ def bootstrap_lift(
         "replicates",
         F.lit(confidence).alias("confidence"),
     )
+
+
+def sample_ratio_check(
+    assignments: DataFrame,
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    treatment_share: float = 0.5,
+    alpha: float = 0.001,
+) -> DataFrame:
+    """Sample-ratio mismatch per experiment: is the split of users as intended?
+
+    Distinct users assigned to exactly ``control`` and ``treatment`` are
+    compared with the intended treatment share by a chi-square test with one
+    degree of freedom (equivalently a one-sample z-test of the share). A very
+    small p-value means assignment or logging is broken and the experiment's
+    results should not be trusted. ``mismatch`` is p below ``alpha``.
+    """
+    pairs = (
+        assignments.filter(F.col("experiment_name").isNotNull() & F.col("variant").isin(control, treatment))
+        .select("experiment_name", "variant", "user_id")
+        .distinct()
+    )
+    counts = pairs.groupBy("experiment_name").agg(
+        F.count_if(F.col("variant") == control).cast("bigint").alias("control_users"),
+        F.count_if(F.col("variant") == treatment).cast("bigint").alias("treatment_users"),
+    )
+    n = (F.col("control_users") + F.col("treatment_users")).cast("double")
+    expected_t = n * F.lit(treatment_share)
+    expected_c = n * F.lit(1.0 - treatment_share)
+    chi = F.try_divide(F.pow(F.col("treatment_users") - expected_t, 2), expected_t) + F.try_divide(
+        F.pow(F.col("control_users") - expected_c, 2), expected_c
+    )
+    with_chi = counts.withColumn("chi_square", chi)
+    p = two_sided_p_value(F.sqrt("chi_square"))
+    return with_chi.select(
+        "experiment_name",
+        "control_users",
+        "treatment_users",
+        safe_ratio("treatment_users", n).alias("treatment_share"),
+        "chi_square",
+        p.alias("p_value"),
+        F.coalesce(p < F.lit(alpha), F.lit(False)).alias("mismatch"),
+    )
+
+
+def revenue_per_session(
+    sessions: DataFrame,
+    assignments: DataFrame,
+    orders: DataFrame,
+    experiment: str = DEFAULT_EXPERIMENT,
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Mean order revenue per session in each arm, with Welch's test of the difference.
+
+    A session's revenue is the sum of non-null revenue over its distinct
+    order rows (0 without orders); it belongs to every distinct arm of its
+    user. Welch's statistic (mean_t - mean_c) / sqrt(var_t/n_t + var_c/n_c),
+    with sample variances, is compared with the normal distribution, which
+    holds for the large arms experiments run with. One row.
+    """
+    arms = session_arms(sessions, assignments, experiment).filter(F.col("variant").isin(control, treatment))
+    revenue = (
+        orders.filter(F.col("session_id").isNotNull())
+        .distinct()
+        .groupBy("session_id")
+        .agg(F.sum("revenue").cast("double").alias("session_revenue"))
+    )
+    per_session = (
+        arms.join(revenue, "session_id", "left")
+        .groupBy("variant", "session_id")
+        .agg(F.coalesce(F.max("session_revenue"), F.lit(0.0)).alias("value"))
+    )
+
+    def arm(name: str, agg) -> Column:
+        return agg(F.when(F.col("variant") == name, F.col("value")))
+
+    summary = per_session.agg(
+        arm(control, F.count).alias("control_sessions"),
+        arm(control, F.avg).alias("control_mean"),
+        arm(control, F.var_samp).alias("control_var"),
+        arm(treatment, F.count).alias("treatment_sessions"),
+        arm(treatment, F.avg).alias("treatment_mean"),
+        arm(treatment, F.var_samp).alias("treatment_var"),
+    )
+    spread = F.sqrt(
+        F.try_divide(F.col("treatment_var"), F.col("treatment_sessions").cast("double"))
+        + F.try_divide(F.col("control_var"), F.col("control_sessions").cast("double"))
+    )
+    z = F.when(spread > 0, F.try_divide(F.col("treatment_mean") - F.col("control_mean"), spread))
+    return summary.select(
+        "control_sessions",
+        "control_mean",
+        "treatment_sessions",
+        "treatment_mean",
+        relative_lift("treatment_mean", "control_mean").alias("lift"),
+        z.alias("z"),
+    ).withColumn("p_value", two_sided_p_value("z")).withColumn("significant", is_significant("p_value", alpha))
