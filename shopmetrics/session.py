@@ -36,21 +36,25 @@ def create_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for job outputs, checkpoints and stream progress.
 
-    Jobs write their tables, checkpoints and stream progress below it. In a
-    local run without the setting a fresh folder is made and registered, so
-    later calls in the session agree; on a cluster the setting is required,
-    because a folder on the driver's disk is not visible to executors.
+    It is ``spark.checkpoint.dir`` when set, else the context's checkpoint
+    folder. In a local run with neither, a fresh folder is made and
+    registered as the checkpoint folder, so later calls agree. On a cluster
+    the setting is required, because a folder on the driver's disk is not
+    visible to executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        base = context.getCheckpointDir()
+    if not base:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="shopmetrics-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shopmetrics-"))
+        base = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -22,8 +22,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopmetrics-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopmetrics-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
