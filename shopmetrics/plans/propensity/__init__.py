@@ -4,7 +4,7 @@ Features per session: the product types it touched (one flag per type), the
 buyer's state, the session's device and traffic source, all as stored. The
 label is whether the session holds a purchase event. Sessions that start
 before a cut date train a logistic regression (Spark ML, distributed); later
-sessions are scored, so the model is judged on sessions it never saw.
+sessions are scored, so the model is evaluated on sessions it never saw.
 
 Everything is built with joins and aggregations on Spark; the model itself is
 a Spark ML pipeline, so training scales with the cluster.
