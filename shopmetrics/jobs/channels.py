@@ -103,3 +103,9 @@ def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def nan_to_null(spark: SparkSession, folder: str) -> DataFrame:
     return ch.spend_without_nan(ShopTables(spark, folder).spend)
+
+
+def channel_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each monthly signup cohort per channel against that month's spend."""
+    t = ShopTables(spark, folder)
+    return ch.cohort_revenue(t.users, t.orders, t.spend)

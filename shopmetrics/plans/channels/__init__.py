@@ -249,3 +249,36 @@ def order_value_quantiles(
         "orders",
         *[F.col("q")[i].cast("decimal(10,2)").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     )
+
+
+def cohort_revenue(users: DataFrame, orders: DataFrame, spend: DataFrame) -> DataFrame:
+    """Revenue of each monthly signup cohort against that month's spend, per channel.
+
+    A cohort is the users of one acquisition channel who signed up in one
+    calendar month (NULL signup dates skip). revenue is the sum of non-null
+    revenue over the distinct orders of the cohort's users, whenever placed;
+    cost is the channel's spend in the signup month. Cohorts without spend
+    keep a NULL cost. revenue_per_user = revenue / users and revenue_to_cost =
+    revenue / cost, NULL on a zero or NULL divisor.
+    """
+    month = F.trunc("signup_date", "month").alias("signup_month")
+    members = users.filter(F.col("signup_date").isNotNull()).select(
+        "user_id", "acquisition_channel", month
+    ).distinct()
+    cohorts = (
+        members.join(orders.distinct().select("user_id", "revenue"), "user_id", "left")
+        .groupBy("acquisition_channel", "signup_month")
+        .agg(F.count_distinct("user_id").alias("users"), F.sum("revenue").alias("revenue"))
+    )
+    monthly_spend = spend_by_channel(spend, [F.trunc("spend_date", "month").alias("signup_month")])
+    # Spend channels are never NULL, so the NULL-channel cohort keeps a NULL cost.
+    with_cost = cohorts.join(monthly_spend, ["acquisition_channel", "signup_month"], "left")
+    return with_cost.select(
+        "acquisition_channel",
+        "signup_month",
+        "users",
+        "revenue",
+        "cost",
+        safe_ratio("revenue", "users").alias("revenue_per_user"),
+        safe_ratio("revenue", "cost").alias("revenue_to_cost"),
+    )
