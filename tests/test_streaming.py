@@ -79,3 +79,39 @@ def test_late_status_changes_never_overwrite_newer_ones(spark, sf01, work):
     streamed = st.current_status(spark, tables.orders, changes)
     batch = jt.upsert_order_updates(spark, sf01, str(work / "batch"))
     assert _rows(streamed) == _rows(batch)
+
+
+def test_hourly_counts_and_channel_revenue_survive_a_restart(spark, sf01, work):
+    from shopmetrics.plans.channels import channel_revenue
+    from shopmetrics.sources.schema import ORDERS
+
+    tables = ShopTables(spark, sf01)
+    event_files = _split_into_files(tables.events, "ingested_at", 3, work / "events")
+    order_files = _split_into_files(tables.orders, "order_timestamp", 3, work / "orders")
+    for files, source in ((event_files, work / "event_source"), (order_files, work / "order_source")):
+        _deliver(files[:1], source)
+    hourly, revenue = str(work / "hourly"), str(work / "revenue")
+
+    def run():
+        st.hourly_event_counts(
+            st.file_stream(spark, str(work / "event_source"), RAW_EVENTS, max_files_per_trigger=1), hourly, str(work / "cp1")
+        )
+        st.running_channel_revenue(
+            st.file_stream(spark, str(work / "order_source"), ORDERS, max_files_per_trigger=1),
+            tables.users,
+            revenue,
+            str(work / "cp2"),
+        )
+
+    run()
+    _deliver(event_files[1:], work / "event_source")
+    _deliver(order_files[1:], work / "order_source")
+    run()
+    expected_hourly = (
+        tables.events.select("event_id", F.date_trunc("hour", "event_timestamp").alias("window_start"), "event_type")
+        .distinct()
+        .groupBy("window_start", "event_type")
+        .agg(F.count("event_id").alias("events"))
+    )
+    assert _rows(spark.read.parquet(hourly)) == _rows(expected_hourly.select("window_start", "event_type", "events"))
+    assert _rows(spark.read.parquet(revenue)) == _rows(channel_revenue(tables.users, tables.orders))

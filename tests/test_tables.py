@@ -103,3 +103,33 @@ def test_rewriting_some_days_keeps_the_others(spark, sf001):
     assert after.filter(F.col("event_date") == F.lit(days[0])).count() == 1
     assert after.filter(F.col("event_date") == F.lit(days[1])).count() == before.filter(F.col("event_date") == F.lit(days[1])).count()
     assert after.count() == before.filter(F.col("event_date") != F.lit(days[0])).count() + 1
+
+
+def test_refresh_rewrites_only_touched_days(spark, sf001):
+    from pathlib import Path
+
+    from shopmetrics.plans.funnel import funnel_by_day
+
+    events = ShopTables(spark, sf001).events
+    cut = F.to_timestamp_ntz(F.lit("2026-05-20 00:00:00"))
+    initial, batch = events.filter(F.col("ingested_at") < cut), events.filter(F.col("ingested_at") >= cut)
+    root = _root(spark, "refresh")
+    tb.write_events_by_day(initial, f"{root}/log")
+    tb.write_daily_funnel(funnel_by_day(initial), f"{root}/result")
+    result_dir = Path(root.removeprefix("file:")) / "result"
+
+    def files():
+        return {p.parent.name: p.name for p in result_dir.glob("day=*/*.parquet")}
+
+    before = files()
+    touched = {f"day={r.d}" for r in batch.select(F.to_date("event_timestamp").alias("d")).distinct().collect()}
+    tb.refresh_funnel_days(tb.read_events_by_day(spark, f"{root}/log"), batch, f"{root}/result")
+    after = files()
+    untouched = set(before) - touched
+    assert untouched, "the batch should leave some days alone"
+    assert all(after[day] == before[day] for day in untouched)
+    assert any(after[day] != before.get(day) for day in touched)
+    expected = sorted(map(tuple, funnel_by_day(events).select("day", "views", "adds", "ffl", "purchases").collect()))
+    assert sorted(map(tuple, tb.read_daily_funnel(spark, f"{root}/result").collect())) == expected
+    tb.refresh_funnel_days(tb.read_events_by_day(spark, f"{root}/log"), batch, f"{root}/result")
+    assert sorted(map(tuple, tb.read_daily_funnel(spark, f"{root}/result").collect())) == expected
