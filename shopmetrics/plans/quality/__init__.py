@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.functions.dates import microseconds_between, minutes_between
 from shopmetrics.functions.flags import is_regulated
 from shopmetrics.sources.schema import FOREIGN_KEYS, PRIMARY_KEYS, STRING_LENGTHS
 
@@ -161,9 +162,8 @@ def check_user_consistency(events: DataFrame, orders: DataFrame, sessions: DataF
 
 def session_durations(sessions: DataFrame) -> DataFrame:
     """Minutes from start to end per distinct session row; negative when reversed."""
-    micros = F.expr("timestampdiff(MICROSECOND, session_start, session_end)")
     return sessions.distinct().select(
-        "session_id", "session_start", (micros.cast("double") / F.lit(60_000_000.0)).alias("duration_minutes")
+        "session_id", "session_start", minutes_between("session_start", "session_end").alias("duration_minutes")
     )
 
 
@@ -178,7 +178,7 @@ LATENESS_BUCKETS = (
 
 def event_lateness(events: DataFrame) -> DataFrame:
     """Distinct events per delay bucket between event time and ingestion; always four rows."""
-    delay = F.expr("timestampdiff(MICROSECOND, event_timestamp, ingested_at)")
+    delay = microseconds_between("event_timestamp", "ingested_at")
     bucket = None
     for name, bound in LATENESS_BUCKETS:
         if bound is None:

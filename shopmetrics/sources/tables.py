@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,6 +156,37 @@ class ShopTables:
         return self.table("channel_spend")
 
 
-def day_of(ts: Column | str) -> Column:
-    """Calendar date of a timestamp without time zone."""
-    return F.to_date(ts)
+def overwrite_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    schema: T.StructType,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10000,
+) -> None:
+    """Replace a database table's rows, keeping the table and its definition.
+
+    The table is truncated rather than dropped, so its declared types and
+    constraints stay. Tables referenced by foreign keys cannot be truncated
+    this way; check and load those through files instead.
+    """
+    aligned = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    (
+        aligned.write.mode("overwrite")
+        .option("truncate", "true")
+        .option("batchsize", str(batch_size))
+        .jdbc(url, table, properties=properties or {})
+    )
+
+
+def append_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    schema: T.StructType,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10000,
+) -> None:
+    """Append rows to a database table by column name, in batched inserts per task."""
+    aligned = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    aligned.write.mode("append").option("batchsize", str(batch_size)).jdbc(url, table, properties=properties or {})

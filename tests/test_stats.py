@@ -66,3 +66,26 @@ def test_display_strings(spark):
     df = spark.createDataFrame([(-0.032993, 0.715938), (-0.00001, 0.00004), (None, None)], "lift double, p double")
     got = df.select(percent("lift").alias("l"), fixed("p", 4).alias("p")).collect()
     assert [(r.l, r.p) for r in got] == [("-3.30%", "0.7159"), ("0.00%", "0.0000"), (None, None)]
+
+
+def test_date_helpers(spark):
+    import datetime as dt
+
+    from shopmetrics.functions.dates import days_after, minutes_after, minutes_between, month_start
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 1, 10, 0), dt.datetime(2026, 3, 1, 10, 1, 30)), (dt.datetime(2026, 3, 1, 10, 0), None)],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
+    rows = df.select(
+        minutes_between("a", "b").alias("m"),
+        minutes_between("b", "a").alias("neg"),
+        days_after(F.to_date("a"), 30).alias("d"),
+        minutes_after("a", 90).alias("t"),
+        month_start("a").alias("ms"),
+    ).collect()
+    assert rows[0].m == 1.5 and rows[0].neg == -1.5
+    assert rows[0].d == dt.date(2026, 3, 31)
+    assert rows[0].t == dt.datetime(2026, 3, 1, 11, 30)
+    assert rows[0].ms == dt.date(2026, 3, 1)
+    assert rows[1].m is None
