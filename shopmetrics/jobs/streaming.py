@@ -18,11 +18,11 @@ from shopmetrics.sources.tables import ShopTables
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return st.file_stream(spark, folder, RAW_EVENTS, "shop_events.parquet")
+    return st.table_stream(spark, folder, "shop_events.parquet", RAW_EVENTS)
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return st.file_stream(spark, folder, ORDERS, "shop_orders.parquet")
+    return st.table_stream(spark, folder, "shop_orders.parquet", ORDERS)
 
 
 def ingest_events_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -69,6 +69,6 @@ def stream_ab_conversion(spark: SparkSession, folder: str, output: str | None =
 def stream_order_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Current order status while the change feed streams in."""
     out = output or run_dir(spark, "order_status_stream")
-    updates = st.file_stream(spark, folder, ORDER_UPDATES, "order_updates.parquet")
+    updates = st.table_stream(spark, folder, "order_updates.parquet", ORDER_UPDATES)
     st.status_changes(updates, f"{out}/changes", f"{out}/checkpoint")
     return st.current_status(spark, ShopTables(spark, folder).orders, f"{out}/changes")

@@ -48,6 +48,24 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A stored table ``<folder>/<table>`` read as a stream of its files.
+
+    The table may be one file or a folder of part files; the exact-name glob
+    takes either, and new part files added to the folder arrive as new input.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table}}}")
+
+
 def _run(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -203,6 +221,7 @@ def current_status(spark: SparkSession, orders: DataFrame, changes: str) -> Data
 
 __all__ = [
     "file_stream",
+    "table_stream",
     "ingest_events",
     "read_ingested_events",
     "running_funnel",
