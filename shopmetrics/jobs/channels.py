@@ -109,3 +109,9 @@ def channel_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of each monthly signup cohort per channel against that month's spend."""
     t = ShopTables(spark, folder)
     return ch.cohort_revenue(t.users, t.orders, t.spend)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly retention of monthly signup cohorts per acquisition channel."""
+    t = ShopTables(spark, folder)
+    return ch.cohort_retention(t.users, t.sessions)

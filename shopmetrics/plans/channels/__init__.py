@@ -282,3 +282,52 @@ def cohort_revenue(users: DataFrame, orders: DataFrame, spend: DataFrame) -> Dat
         safe_ratio("revenue", "users").alias("revenue_per_user"),
         safe_ratio("revenue", "cost").alias("revenue_to_cost"),
     )
+
+
+def cohort_retention(users: DataFrame, sessions: DataFrame, weeks: int = 12) -> DataFrame:
+    """Share of each monthly signup cohort with a session in each week after signup.
+
+    A cohort is the users of one acquisition channel who signed up in one
+    calendar month (NULL signup dates skip). Week k covers days 7k to 7k + 6
+    after the user's own signup date; sessions before signup count in no week.
+    Every cohort has a row for each week 0 to ``weeks``, zeros included.
+    Visits are reduced to distinct (user, day) before the join, so a very
+    active user costs one row per day.
+    """
+    members = (
+        users.filter(F.col("signup_date").isNotNull() & F.col("user_id").isNotNull())
+        .select("user_id", "acquisition_channel", "signup_date")
+        .distinct()
+        .withColumn("signup_month", F.trunc("signup_date", "month"))
+    )
+    visits = (
+        sessions.filter(F.col("user_id").isNotNull())
+        .select("user_id", F.to_date("session_start").alias("day"))
+        .distinct()
+    )
+    age = F.datediff("day", "signup_date")
+    active = (
+        members.join(visits, "user_id", "inner")
+        .filter((age >= 0) & (age < 7 * (weeks + 1)))
+        .withColumn("week", F.floor(age / 7).cast("int"))
+        .groupBy("acquisition_channel", "signup_month", "week")
+        .agg(F.count_distinct("user_id").alias("active_users"))
+    )
+    cohorts = members.groupBy("acquisition_channel", "signup_month").agg(
+        F.count_distinct("user_id").alias("cohort_users")
+    )
+    grid = cohorts.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+    keys = [
+        grid["acquisition_channel"].eqNullSafe(active["acquisition_channel"]),
+        grid["signup_month"] == active["signup_month"],
+        grid["week"] == active["week"],
+    ]
+    joined = grid.join(active, keys, "left")
+    return joined.select(
+        grid["acquisition_channel"],
+        grid["signup_month"],
+        grid["week"],
+        grid["cohort_users"],
+        F.coalesce(active["active_users"], F.lit(0)).cast("bigint").alias("active_users"),
+        safe_ratio(F.coalesce(active["active_users"], F.lit(0)), grid["cohort_users"]).alias("retention"),
+    )

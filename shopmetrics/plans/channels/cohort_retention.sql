@@ -1,0 +1,22 @@
+-- Share of each monthly signup cohort with a session in each of weeks 0 to 12 after signup.
+WITH members AS (
+  SELECT DISTINCT user_id, acquisition_channel, signup_date, date_trunc('month', signup_date)::DATE AS signup_month
+  FROM shop_users WHERE signup_date IS NOT NULL AND user_id IS NOT NULL
+), visits AS (
+  SELECT DISTINCT user_id, CAST(session_start AS DATE) AS day FROM shop_sessions WHERE user_id IS NOT NULL
+), active AS (
+  SELECT m.acquisition_channel, m.signup_month, (date_diff('day', m.signup_date, v.day) // 7)::INTEGER AS week,
+         count(DISTINCT m.user_id) AS active_users
+  FROM members m JOIN visits v ON v.user_id = m.user_id
+  WHERE date_diff('day', m.signup_date, v.day) BETWEEN 0 AND 90
+  GROUP BY ALL
+), cohorts AS (
+  SELECT acquisition_channel, signup_month, count(DISTINCT user_id) AS cohort_users FROM members GROUP BY ALL
+), grid AS (
+  SELECT c.*, unnest(range(0, 13))::INTEGER AS week FROM cohorts c
+)
+SELECT g.acquisition_channel, g.signup_month, g.week, g.cohort_users::BIGINT AS cohort_users,
+       coalesce(a.active_users, 0)::BIGINT AS active_users,
+       coalesce(a.active_users, 0)::DOUBLE / NULLIF(g.cohort_users, 0) AS retention
+FROM grid g LEFT JOIN active a
+  ON a.acquisition_channel IS NOT DISTINCT FROM g.acquisition_channel AND a.signup_month = g.signup_month AND a.week = g.week
