@@ -82,3 +82,9 @@ def purchase_propensity_model(spark: SparkSession, folder: str, cut: str = "2026
     """Purchase probability of each session from the cut date on, learned from earlier ones."""
     t = ShopTables(spark, folder)
     return purchase_propensity(t.events, t.sessions, t.users, t.products, cut)
+
+
+def funnel_time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from first view to first purchase of a product in a session, per product type."""
+    t = ShopTables(spark, folder)
+    return fu.time_to_purchase(t.events, t.products)

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmetrics.functions.dates import minutes_between
 from shopmetrics.functions.flags import is_restricted
 from shopmetrics.functions.stats import safe_ratio
 from shopmetrics.plans.experiments import DEFAULT_EXPERIMENT
@@ -291,3 +292,34 @@ def approx_funnel_counts(events: DataFrame, relative_error: float = 0.01) -> Dat
             for name, stage in BASIC_STAGES.items()
         ]
     )
+
+
+def time_to_purchase(events: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Minutes from a session's first view of a product to its first purchase of it.
+
+    Only (session, product) pairs with both a view and a purchase count. The
+    time may be negative, since stages need not follow each other. Per
+    product type of the catalogue (NULL when unknown): the number of pairs,
+    the mean minutes, and approximate median and 90th percentile minutes. The
+    percentile sketch merges map-side, with rank error at most 1/accuracy of
+    the pairs, so no product type's pairs are gathered in one task.
+    """
+    stage_rows = events.filter(
+        F.col("session_id").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("event_type").isin("view_product", "purchase")
+    )
+    firsts = stage_rows.groupBy("session_id", "product_id").agg(
+        F.min(F.when(F.col("event_type") == "view_product", F.col("event_timestamp"))).alias("first_view"),
+        F.min(F.when(F.col("event_type") == "purchase", F.col("event_timestamp"))).alias("first_purchase"),
+    )
+    pairs = firsts.filter(F.col("first_view").isNotNull() & F.col("first_purchase").isNotNull()).select(
+        "product_id", minutes_between("first_view", "first_purchase").alias("minutes")
+    )
+    typed = pairs.join(products.select("product_id", "product_type"), "product_id", "left")
+    quantiles = F.percentile_approx("minutes", [0.5, 0.9], accuracy)
+    return typed.groupBy("product_type").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("minutes").alias("avg_minutes"),
+        quantiles.alias("q"),
+    ).select("product_type", "pairs", "avg_minutes", F.col("q")[0].alias("median_minutes"), F.col("q")[1].alias("p90_minutes"))

@@ -62,3 +62,34 @@ def test_propensity_beats_chance_on_new_sessions(spark, sf01):
     assert scored.count() > 0
     assert scored.filter((F.col("purchase_probability") < 0) | (F.col("purchase_probability") > 1)).count() == 0
     assert held_out_auc(scored) > 0.55
+
+
+def test_time_to_purchase_against_brute_force(spark, sf01):
+    t = ShopTables(spark, sf01)
+    firsts = {}
+    for r in t.events.filter(F.col("event_type").isin("view_product", "purchase")).select(
+        "session_id", "product_id", "event_type", "event_timestamp"
+    ).collect():
+        if r.session_id is None or r.product_id is None:
+            continue
+        slot = firsts.setdefault((r.session_id, r.product_id), {})
+        if r.event_type not in slot or r.event_timestamp < slot[r.event_type]:
+            slot[r.event_type] = r.event_timestamp
+    types = {r.product_id: r.product_type for r in t.products.collect()}
+    by_type = {}
+    for (_, product), slot in firsts.items():
+        if "view_product" in slot and "purchase" in slot:
+            minutes = (slot["purchase"] - slot["view_product"]).total_seconds() / 60.0
+            by_type.setdefault(types.get(product), []).append(minutes)
+    got = {r.product_type: r for r in funnel.funnel_time_to_purchase(spark, sf01).collect()}
+    assert set(got) == set(by_type)
+    for kind, values in by_type.items():
+        values.sort()
+        n = len(values)
+        row = got[kind]
+        assert row.pairs == n
+        assert math.isclose(row.avg_minutes, sum(values) / n, rel_tol=1e-9, abs_tol=1e-9)
+        for q, name in ((0.5, "median_minutes"), (0.9, "p90_minutes")):
+            lo = min(max(math.ceil((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert values[lo - 1] - 1e-9 <= row[name] <= values[hi - 1] + 1e-9, (kind, name)
