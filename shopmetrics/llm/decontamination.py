@@ -1,10 +1,10 @@
 """Finds benchmark passages in training documents by winnowing.
 
 Every run of ``WINDOW`` words has ``WINDOW - GRAM + 1`` word grams. The gram
-with the least hash stands for the run, so equal runs are found through equal
-grams, and a text needs to be looked up only by the few grams that are least in
-some run. Each gram found is then extended to the run it stands for, which is
-compared word by word.
+with the least hash stands for the run. Equal runs have equal least grams, and
+neighbouring runs mostly share theirs, so a text is looked up by few hashes.
+Where one is found, the hit is extended to the runs that it stands for, and
+these are compared in full.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from shopmetrics.llm.text import ascii_lower
 
 WINDOW = 13
 GRAM = 6
+STARTS = 8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_ROWS = 500_000
 
@@ -26,54 +27,50 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def _grams(words: Column) -> Column:
-    last = F.size(words) - GRAM
-    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(GRAM)]))
+def _least_gram(words: list[Column]) -> Column:
+    """The least hash of the grams of a run, given its words' hashes."""
+    return F.least(*[F.xxhash64(*words[i : i + GRAM]) for i in range(WINDOW - GRAM + 1)])
 
 
-def _least_of_runs(grams: Column) -> Column:
-    inside = WINDOW - GRAM + 1
-    last = F.size(grams) - inside
-    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.least(*[F.get(grams, i + k) for k in range(inside)]))
+def _word(words: str, place: int) -> Column:
+    return F.xxhash64(F.get(words, F.lit(place)))
 
 
 def benchmark_runs(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What to look for in documents, and where it comes from.
 
     The first table has a row for each different run of an item's words: its
-    text ``run``, its number of words ``length``, the hash ``gram`` that finds
-    it and the gram's place ``at`` in it. Items of fewer words than a run are
-    one short run, found by one of their words. The second table has run and
-    item_id. Items without words or without an id have no runs.
+    text ``run``, its number of words ``length`` and the hash ``gram`` that
+    finds it. Items of fewer words than a run are one short run, found by their
+    first word. The second table has run and item_id. Items without words or
+    without an id have no runs.
     """
     items = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW + 1, F.lit(1)))
     runs = items.select("item_id", F.explode(F.transform(starts, lambda s: F.slice("words", s, WINDOW))).alias("words"))
     sources = runs.select(F.array_join("words", " ").alias("run"), "item_id").distinct()
-    distinct = runs.select("words").distinct().withColumn("run", F.array_join("words", " ")).withColumn("length", F.size("words"))
-    keys = F.when(F.col("length") == WINDOW, _grams(F.col("words"))).otherwise(F.transform("words", lambda w: F.xxhash64(w)))
-    found_by = distinct.withColumn("keys", keys).withColumn("gram", F.array_min("keys"))
-    return found_by.select("run", "length", "gram", (F.array_position("keys", F.col("gram")) - 1).cast("int").alias("at")), sources
+    whole = F.size("words") == WINDOW
+    gram = F.when(whole, _least_gram([_word("words", i) for i in range(WINDOW)])).otherwise(_word("words", 0))
+    return runs.select("words").distinct().select(F.array_join("words", " ").alias("run"), F.size("words").alias("length"), gram.alias("gram")), sources
 
 
-def document_grams(docs: DataFrame, single_words: bool) -> DataFrame:
-    """doc_id, n_words and ``grams`` (at, gram) to look up, for each row of ``docs`` (doc_id, text).
+def _parts(docs: DataFrame) -> DataFrame:
+    """Cut texts into a row for every ``STARTS`` places, with the hashes of the runs that start there.
 
-    ``single_words`` adds every word, which short runs need.
+    Returns doc_id, ``first`` (the part's place in the text), ``words`` (as many
+    as a run from its last place needs), their hashes ``word0``, ``word1`` and so
+    on, and ``gram0`` and so on, NULL where the text is too short for a run.
     """
-    inside = WINDOW - GRAM + 1
-    texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    hashed = texts.withColumn("all_grams", _grams(F.col("words"))).withColumn("least", _least_of_runs(F.col("all_grams")))
-    chosen = F.transform(
-        "all_grams",
-        lambda gram, i: F.when(F.coalesce(gram.isin(*[F.get("least", i - k) for k in range(inside)]), F.lit(False)), F.struct(i.alias("at"), gram.alias("gram"))),
-    )
-    grams = F.filter(chosen, lambda g: g.isNotNull())
-    if single_words:
-        grams = F.concat(grams, F.transform("words", lambda w, i: F.struct(i.alias("at"), F.xxhash64(w).alias("gram"))))
-    return hashed.select("doc_id", F.size("words").cast("long").alias("n_words"), grams.alias("grams"))
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("all")).where(F.size("all") > 0)
+    firsts = F.sequence(F.lit(0), F.size("all") - 1, F.lit(STARTS))
+    parts = texts.select("doc_id", F.posexplode(F.transform(firsts, lambda i: F.slice("all", i + 1, STARTS + WINDOW - 1))).alias("part", "words"))
+    names = [f"word{i}" for i in range(STARTS + WINDOW - 1)]
+    hashed = parts.select("doc_id", (F.col("part") * STARTS).alias("first"), "words", *[_word("words", i).alias(n) for i, n in enumerate(names)])
+    grams = [f"hash{i}" for i in range(len(names) - GRAM + 1)]
+    hashed = hashed.select("*", *[F.xxhash64(*names[i : i + GRAM]).alias(g) for i, g in enumerate(grams)])
+    least = [F.least(*grams[i : i + WINDOW - GRAM + 1]) for i in range(STARTS)]
+    found = [F.when(F.size("words") >= i + WINDOW, x).alias(f"gram{i}") for i, x in enumerate(least)]
+    return hashed.select("doc_id", "first", "words", *names[:STARTS], *found)
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.05) -> DataFrame:
@@ -87,26 +84,26 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
     """
     runs, sources = benchmark_runs(benchmark)
     runs = staged(runs, "benchmark_runs")
-    number, shortest = runs.agg(F.count("*"), F.min("length")).first()
-    found_by = runs.select("gram", "at", "length", "run")
-    found_by = F.broadcast(found_by) if number <= BROADCAST_ROWS else found_by
-
-    grams = staged(document_grams(docs, (shortest or WINDOW) < WINDOW), "document_grams")
-    found = (
-        grams.where("doc_id is not null")
-        .select("doc_id", "n_words", F.inline("grams").alias("place", "gram"))
-        .join(found_by, "gram")
-        .select("doc_id", "n_words", (F.col("place") - F.col("at")).alias("start"), "length", "run")
-        .where("start >= 0 and start + length <= n_words")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "length", "run")).alias("found"))
-    )
-    words = docs.select("doc_id", "text").join(found, "doc_id").select("doc_id", words_of(F.col("text")).alias("words"), "found")
-    same = F.filter("found", lambda f: F.array_join(F.slice("words", f["start"] + 1, f["length"]), " ") == f["run"])
-    hits = staged(words.select("doc_id", same.alias("hits")).where(F.size("hits") > 0), "benchmark_hits")
+    number, lengths = runs.agg(F.count("*"), F.collect_set("length")).first()  # at most WINDOW lengths
+    short = [n for n in lengths if n < WINDOW]
+    known = F.broadcast(runs) if number <= BROADCAST_ROWS else runs
+
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    looked_up = [f"{kind}{i}" for kind in ["gram", *["word"] * bool(short)] for i in range(STARTS)]
+    grams = _parts(texts).select("doc_id", F.explode(F.array_distinct(F.array(*looked_up))).alias("gram"))
+    candidates = staged(grams.join(known, "gram", "left_semi").select("doc_id").distinct(), "benchmark_candidates")
+
+    places = [F.struct(F.lit(i).alias("at"), F.lit(WINDOW).alias("size"), F.col(f"gram{i}").alias("gram")) for i in range(STARTS)]
+    places += [F.struct(F.lit(i).alias("at"), F.lit(n).alias("size"), F.col(f"word{i}").alias("gram")) for n in short for i in range(STARTS)]
+    starts = _parts(texts.join(candidates, "doc_id", "left_semi")).select("doc_id", "first", "words", F.inline(F.array(*places)))
+    text = F.array_join(F.slice("words", F.col("at") + 1, F.col("size")), " ")
+    same = starts.join(known, (starts["gram"] == known["gram"]) & (F.col("size") == F.col("length")) & (text == F.col("run")))
+    same = same.select("doc_id", (F.col("first") + F.col("at")).alias("start"), "length", "run")
+    hits = same.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "run")).alias("hits"))
+    hits = staged(hits, "benchmark_hits")
 
     covered = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
-    counts = hits.groupBy("doc_id").agg(F.max(F.size(F.array_distinct(covered))).cast("long").alias("n_hit"))
+    counts = hits.select("doc_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"))
     items = (
         hits.select("doc_id", F.explode(F.array_distinct(F.col("hits.run"))).alias("run"))
         .join(sources, "run")
@@ -115,7 +112,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
     )
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (
-        grams.select("doc_id", "n_words")
+        docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
         .join(counts, "doc_id", "left")
         .join(items, "doc_id", "left")
         .select(
