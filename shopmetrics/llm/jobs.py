@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, pseudonyms, simhash, token_files, topics, vector_search
+from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, passages, pseudonyms, simhash, token_files, topics, vector_search
 from shopmetrics.llm.staging import staged
 from shopmetrics.session import run_dir
 
@@ -94,6 +94,12 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonyms.pseudonymize(_table(spark, folder, "documents"), key)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all passages of 400 bytes or more that stand anywhere else in the documents."""
+    left = passages.remove_repeated(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches by inner product for every hundredth vector, among all others."""
     vectors = vector_search.scaled_vectors(_table(spark, folder, "embeddings"))
