@@ -28,7 +28,7 @@ from shopmetrics.llm.staging import staged
 
 LENGTH = 400
 REACH = 128  # places in which a passage's anchor is searched
-BROADCAST_ROWS = 5_000_000
+BROADCAST_ROWS = 2_000_000  # of a few numbers each
 _BLOCK = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -94,8 +94,12 @@ def _single_passages(docs: DataFrame, samples: DataFrame) -> DataFrame:
     return joined.mapInArrow(cut, "common long, whole long, distance long, passage long")
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """doc_id and ``ranges`` (first, last), the places of passages of ``docs`` (doc_id, text) that stand elsewhere too."""
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Where passages of ``docs`` (doc_id, text) stand that stand elsewhere too.
+
+    Returns doc_id and ``spans``, the start and end of each unbroken stretch of
+    bytes in turn, for documents that have any.
+    """
     common = _anchor_rows(docs, full=False).groupBy("common").count().where("count > 1").select("common")
     common = staged(common, "repeated_anchors")
     found = staged(_anchor_rows(docs, full=True).join(_small(common, common.count()), "common", "left_semi"), "anchors")
@@ -112,8 +116,23 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     each = F.when(F.col("distances").isNull(), F.array(F.struct("first", "last"))).otherwise(
         F.transform("distances", lambda d: F.struct((F.col("at") - d).alias("first"), (F.col("at") - d).alias("last")))
     )
-    hits = found.join(_small(known, known.count()), ["common", "whole"]).select("doc_id", F.inline(each))
-    return hits.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    hits = found.join(known, ["common", "whole"]).select("doc_id", F.inline(each))
+    places = hits.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [_merged(*(x.to_numpy() for x in found.values.flatten())) for found in batch["places"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(pa.int64()))], ["doc_id", "spans"])
+
+    return places.mapInArrow(merge, "doc_id long, spans array<long>")
+
+
+def _merged(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The start and end of each unbroken stretch that passages at these places cover, in turn."""
+    order = np.argsort(first)
+    start, end = first[order], np.maximum.accumulate(last[order]) + LENGTH
+    new = np.concatenate(([True], start[1:] > end[:-1]))
+    return np.stack((start[new], end[np.append(new[1:], True)]), 1).ravel()
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
@@ -126,22 +145,18 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     a row without one stays whole and is not compared.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = staged(repeated_ranges(texts.where("doc_id is not null")), "repeated_ranges")
-    rows = texts.join(_small(ranges, ranges.count()), "doc_id", "left")
+    spans = staged(repeated_spans(texts.where("doc_id is not null")), "repeated_spans")
+    stretches = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
+    rows = texts.join(_small(spans, stretches), "doc_id", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, spans in zip(batch["text"], batch["ranges"]):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                if spans.is_valid:
-                    places = spans.values.flatten()
-                    np.add.at(edges, places[0].to_numpy(), 1)
-                    np.add.at(edges, places[1].to_numpy() + LENGTH, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                starts = gone & ~np.concatenate(([False], gone[:-1]))[: len(gone)]
-                found.append((len(data), int(gone.sum()), int(starts.sum()), data[~gone].tobytes()))
+            for text, spans in zip(batch["text"], batch["spans"]):
+                data = text.as_py().encode()
+                edges = [0, *(spans.as_py() or []), len(data)]
+                left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                found.append((len(data), len(data) - len(left), len(edges) // 2 - 1, left))
             sizes = [pa.array(c, pa.int64()) for c in list(zip(*found))[:3]] if found else [pa.array([], pa.int64())] * 3
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, pa.array([f[3] for f in found], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
