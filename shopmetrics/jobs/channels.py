@@ -115,3 +115,14 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly retention of monthly signup cohorts per acquisition channel."""
     t = ShopTables(spark, folder)
     return ch.cohort_retention(t.users, t.sessions)
+
+
+def cac_ranking_display(spark: SparkSession, folder: str) -> DataFrame:
+    """Acquisition costs in dollars, cheapest channel first, best and worst marked."""
+    return ch.cac_ranking_display(_report(spark, folder))
+
+
+def channel_payback_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until each monthly signup cohort has paid back its channel's spend."""
+    t = ShopTables(spark, folder)
+    return ch.payback_days(t.users, t.orders, t.spend, t.rewards)

@@ -31,3 +31,21 @@ def score_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
 def orders_from_purchases(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
     return en.orders_from_purchases(t.events, t.products)
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left in carts, for reminders."""
+    t = ShopTables(spark, folder)
+    return en.abandoned_carts(t.events, t.sessions, t.products)
+
+
+def product_profit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross profit and margin per product type."""
+    t = ShopTables(spark, folder)
+    return en.product_profit(t.lines, t.products)
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All states of all orders, for reports as of a past date."""
+    t = ShopTables(spark, folder)
+    return en.order_status_history(t.orders, t.order_updates)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmetrics.functions.formatting import percent, fixed
 from shopmetrics.plans import experiments as ex
@@ -99,8 +100,8 @@ def ab_test_report(
     """
     t = ShopTables(spark, folder)
     out = output or run_dir(spark, "ab_test_report")
-    counts = ex.conversion_counts(t.sessions, t.assignments, t.orders, experiment)
-    counts.write.mode("overwrite").parquet(f"{out}/conversion")
+    conversion = ex.ab_conversion(t.sessions, t.assignments, t.orders, experiment)
+    conversion.select(F.lit(experiment).alias("experiment_name"), "*").write.mode("overwrite").parquet(f"{out}/conversion")
     stored = spark.read.parquet(f"{out}/conversion")
     ex.verdict_from_conversion(stored).write.mode("overwrite").parquet(f"{out}/verdict")
     return spark.read.parquet(f"{out}/verdict")

@@ -70,5 +70,5 @@ def stream_order_status(spark: SparkSession, folder: str, output: str | None = N
     """Current order status while the change feed streams in."""
     out = output or run_dir(spark, "order_status_stream")
     updates = st.table_stream(spark, folder, "order_updates.parquet", ORDER_UPDATES)
-    st.status_changes(updates, f"{out}/changes", f"{out}/checkpoint")
-    return st.current_status(spark, ShopTables(spark, folder).orders, f"{out}/changes")
+    st.status_changes(updates, ShopTables(spark, folder).orders, out, f"{out}/checkpoint")
+    return st.current_status(spark, out)

@@ -48,12 +48,13 @@ def split_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     Exact copies count once. An order_id held by several differing rows is
     ambiguous and set aside whole rather than merged.
     """
-    distinct_rows = orders.select(*ORDER_COLUMNS).distinct()
-    variants = distinct_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
-    flagged = distinct_rows.join(variants, "order_id", "left")
-    clean = flagged.filter(F.col("versions") == 1).drop("versions")
-    conflicting = flagged.filter(F.col("versions") > 1).drop("versions")
-    return clean, conflicting
+    rows = orders.select(*ORDER_COLUMNS)
+    repeated = rows.groupBy("order_id").count().filter(F.col("count") > 1).select("order_id")
+    versions = rows.join(repeated, "order_id", "left_semi").distinct()
+    differing = versions.groupBy("order_id").count().filter(F.col("count") > 1).select("order_id")
+    once = rows.join(repeated, "order_id", "left_anti")
+    clean = once.unionByName(versions.join(differing, "order_id", "left_anti"))
+    return clean, versions.join(differing, "order_id", "left_semi")
 
 
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:

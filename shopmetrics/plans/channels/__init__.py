@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmetrics.functions.formatting import dollars
 from shopmetrics.functions.stats import safe_ratio
 
 
@@ -54,10 +55,10 @@ def cac_by_channel(users: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def cac_ranked(cac: DataFrame) -> DataFrame:
-    """Add a dense rank of cac, cheapest first; NULL cac gets a NULL rank."""
+    """Add a dense rank of cac and sort by it, cheapest first; NULL cac gets a NULL rank."""
     order = Window.orderBy(F.col("cac").asc_nulls_last())
     rank = F.when(F.col("cac").isNotNull(), F.dense_rank().over(order)).cast("bigint")
-    return cac.withColumn("cac_rank", rank)
+    return cac.withColumn("cac_rank", rank).orderBy(F.col("cac_rank").asc_nulls_last(), "acquisition_channel")
 
 
 def cac_best_worst(cac: DataFrame) -> DataFrame:
@@ -74,21 +75,30 @@ def cac_best_worst(cac: DataFrame) -> DataFrame:
     )
 
 
-def buyer_orders(orders: DataFrame, users: DataFrame, user_columns: Sequence[str]) -> DataFrame:
-    """Distinct order rows joined to their buyers' distinct ``user_columns`` values.
+def with_buyers(orders: DataFrame, users: DataFrame, user_columns: Sequence[str]) -> DataFrame:
+    """Orders joined to their buyers' distinct ``user_columns`` values.
 
-    Orders with a NULL or unknown user drop out. Repeated order rows are
-    removed before the join, spread over all columns so that a very active
-    buyer does not load one task; the join itself is split by adaptive
-    execution when one buyer's orders are skewed.
+    Orders with a NULL or unknown user drop out. Adaptive execution splits the
+    join when one buyer's orders are skewed.
     """
     people = users.select("user_id", *user_columns).distinct()
-    return orders.distinct().join(people, "user_id", "inner")
+    return orders.join(people, "user_id", "inner")
+
+
+def buyer_orders(
+    orders: DataFrame, users: DataFrame, user_columns: Sequence[str], order_columns: Sequence[str]
+) -> DataFrame:
+    """Each order's ``order_columns`` once, joined to its buyer (:func:`with_buyers`).
+
+    Order rows with the same order_id are copies, so only the columns asked
+    for are read and shuffled.
+    """
+    return with_buyers(orders.select("order_id", "user_id", *order_columns).distinct(), users, user_columns)
 
 
 def channel_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Order revenue per buyer acquisition channel, paid channel or not."""
-    rows = buyer_orders(orders, users, ["acquisition_channel"])
+    rows = buyer_orders(orders, users, ["acquisition_channel"], ["revenue"])
     return rows.groupBy("acquisition_channel").agg(F.sum("revenue").alias("total_revenue"))
 
 
@@ -161,28 +171,28 @@ def cac_by_signup_month(users: DataFrame, spend: DataFrame) -> DataFrame:
 def revenue_by_traffic_source(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Orders and revenue per traffic source of the session each order was placed in."""
     sources = sessions.select("session_id", "traffic_source").distinct()
-    rows = orders.distinct().join(sources, "session_id", "inner")
+    rows = orders.select("order_id", "session_id", "revenue").distinct().join(sources, "session_id", "inner")
     return rows.groupBy("traffic_source").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("total_revenue")
     )
 
 
-def channel_revenue_by(users: DataFrame, orders: DataFrame, by: Sequence[Column]) -> DataFrame:
-    """Orders and revenue per buyer channel and further order columns."""
-    rows = buyer_orders(orders, users, ["acquisition_channel"])
-    return rows.groupBy("acquisition_channel", *by).agg(
+def channel_revenue_by(users: DataFrame, orders: DataFrame, column: str, by: Column) -> DataFrame:
+    """Orders and revenue per buyer channel and ``by``, an expression over the order's ``column``."""
+    rows = buyer_orders(orders, users, ["acquisition_channel"], ["revenue", column])
+    return rows.groupBy("acquisition_channel", by).agg(
         F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("total_revenue")
     )
 
 
 def channel_revenue_by_status(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders and revenue per channel and stored order status."""
-    return channel_revenue_by(users, orders, [F.col("order_status")])
+    return channel_revenue_by(users, orders, "order_status", F.col("order_status"))
 
 
 def channel_revenue_daily(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders and revenue per channel and calendar day of the order."""
-    return channel_revenue_by(users, orders, [F.to_date("order_timestamp").alias("day")])
+    return channel_revenue_by(users, orders, "order_timestamp", F.to_date("order_timestamp").alias("day"))
 
 
 LOST_STATUSES = ("cancelled", "refunded")
@@ -194,7 +204,7 @@ def net_channel_revenue(users: DataFrame, current: DataFrame) -> DataFrame:
     Net leaves out orders whose status is exactly 'cancelled' or 'refunded';
     NULL and other spellings are kept.
     """
-    rows = buyer_orders(current, users, ["acquisition_channel"])
+    rows = with_buyers(current, users, ["acquisition_channel"])
     lost = F.coalesce(F.col("order_status").isin(*LOST_STATUSES), F.lit(False))
     return rows.groupBy("acquisition_channel").agg(
         F.count_distinct("order_id").alias("orders"),
@@ -206,7 +216,7 @@ def net_channel_revenue(users: DataFrame, current: DataFrame) -> DataFrame:
 def dealer_transfer_backlog(current: DataFrame, users: DataFrame) -> DataFrame:
     """Orders still waiting for a dealer transfer, per buyer state."""
     waiting = current.filter(F.col("order_status") == "pending_ffl")
-    rows = buyer_orders(waiting, users, ["state"])
+    rows = with_buyers(waiting, users, ["state"])
     return rows.groupBy("state").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("revenue").alias("total_revenue"),
@@ -216,7 +226,7 @@ def dealer_transfer_backlog(current: DataFrame, users: DataFrame) -> DataFrame:
 
 def multi_order_sessions(orders: DataFrame) -> DataFrame:
     """Sessions holding more than one distinct order, with their revenue."""
-    rows = orders.filter(F.col("session_id").isNotNull()).distinct()
+    rows = orders.filter(F.col("session_id").isNotNull()).select("order_id", "session_id", "revenue").distinct()
     per_session = rows.groupBy("session_id").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("total_revenue")
     )
@@ -239,7 +249,7 @@ def order_value_quantiles(
     it merges map-side, so no channel's orders are ever sorted in one task.
     """
     valued = orders.filter(F.col("revenue").isNotNull())
-    rows = buyer_orders(valued, users, ["acquisition_channel"])
+    rows = buyer_orders(valued, users, ["acquisition_channel"], ["revenue"])
     quantiles = F.percentile_approx("revenue", [0.5, 0.9, 0.99], accuracy)
     per_channel = rows.groupBy("acquisition_channel").agg(
         F.count(F.lit(1)).alias("orders"), quantiles.alias("q")
@@ -266,7 +276,7 @@ def cohort_revenue(users: DataFrame, orders: DataFrame, spend: DataFrame) -> Dat
         "user_id", "acquisition_channel", month
     ).distinct()
     cohorts = (
-        members.join(orders.distinct().select("user_id", "revenue"), "user_id", "left")
+        members.join(orders.select("order_id", "user_id", "revenue").distinct(), "user_id", "left")
         .groupBy("acquisition_channel", "signup_month")
         .agg(F.count_distinct("user_id").alias("users"), F.sum("revenue").alias("revenue"))
     )
@@ -289,45 +299,88 @@ def cohort_retention(users: DataFrame, sessions: DataFrame, weeks: int = 12) ->
 
     A cohort is the users of one acquisition channel who signed up in one
     calendar month (NULL signup dates skip). Week k covers days 7k to 7k + 6
-    after the user's own signup date; sessions before signup count in no week.
-    Every cohort has a row for each week 0 to ``weeks``, zeros included.
-    Visits are reduced to distinct (user, day) before the join, so a very
-    active user costs one row per day.
+    after the user's own signup date. A user counts in a week only if the
+    session log, from its first to its last day, covers all of it. Every cohort
+    has a row for each week 0 to ``weeks``: observed_users, those of them who
+    came, and their share, which is NULL where nobody was observed.
     """
+    visits = (
+        sessions.filter(F.col("user_id").isNotNull())
+        .select("user_id", F.to_date("session_start").alias("day"))
+        .distinct()
+    )
+    first, last = sessions.agg(F.to_date(F.min("session_start")), F.to_date(F.max("session_start"))).first()
     members = (
         users.filter(F.col("signup_date").isNotNull() & F.col("user_id").isNotNull())
         .select("user_id", "acquisition_channel", "signup_date")
         .distinct()
         .withColumn("signup_month", F.trunc("signup_date", "month"))
     )
-    visits = (
-        sessions.filter(F.col("user_id").isNotNull())
-        .select("user_id", F.to_date("session_start").alias("day"))
-        .distinct()
+    begins = F.date_add("signup_date", F.col("week") * 7)
+    covered = F.coalesce((begins >= F.lit(first)) & (F.date_add(begins, 6) <= F.lit(last)), F.lit(False))
+    cohort = ["acquisition_channel", "signup_month", "week"]
+    observed = (
+        members.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy(*cohort)
+        .agg(
+            F.count_distinct("user_id").alias("cohort_users"),
+            F.count_distinct(F.when(covered, F.col("user_id"))).alias("observed_users"),
+        )
     )
-    age = F.datediff("day", "signup_date")
     active = (
-        members.join(visits, "user_id", "inner")
-        .filter((age >= 0) & (age < 7 * (weeks + 1)))
-        .withColumn("week", F.floor(age / 7).cast("int"))
-        .groupBy("acquisition_channel", "signup_month", "week")
-        .agg(F.count_distinct("user_id").alias("active_users"))
+        members.join(visits, "user_id")
+        .withColumn("week", F.floor(F.datediff("day", "signup_date") / 7).cast("int"))
+        .filter(F.col("week").between(0, weeks) & covered)
+        .groupBy(*[F.col(c).alias(f"active_{c}") for c in cohort])
+        .agg(F.count_distinct("user_id").alias("came"))
     )
-    cohorts = members.groupBy("acquisition_channel", "signup_month").agg(
-        F.count_distinct("user_id").alias("cohort_users")
+    same = [F.col(c).eqNullSafe(F.col(f"active_{c}")) for c in cohort]
+    came = F.coalesce("came", F.lit(0)).cast("bigint")
+    return observed.join(active, same, "left").select(
+        *cohort, "cohort_users", "observed_users", came.alias("active_users"), safe_ratio(came, "observed_users").alias("retention")
     )
-    grid = cohorts.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-    keys = [
-        grid["acquisition_channel"].eqNullSafe(active["acquisition_channel"]),
-        grid["signup_month"] == active["signup_month"],
-        grid["week"] == active["week"],
-    ]
-    joined = grid.join(active, keys, "left")
-    return joined.select(
-        grid["acquisition_channel"],
-        grid["signup_month"],
-        grid["week"],
-        grid["cohort_users"],
-        F.coalesce(active["active_users"], F.lit(0)).cast("bigint").alias("active_users"),
-        safe_ratio(F.coalesce(active["active_users"], F.lit(0)), grid["cohort_users"]).alias("retention"),
+
+
+def cac_ranking_display(report: DataFrame) -> DataFrame:
+    """The channel report's costs as printed for readers, cheapest channel first."""
+    order = Window.orderBy(F.col("cac").asc_nulls_last(), "acquisition_channel")  # one row for each channel
+    return report.select(
+        F.row_number().over(order).alias("position"),
+        "acquisition_channel",
+        dollars("cac").alias("cac_text"),
+        "is_best",
+        "is_worst",
+    ).orderBy("position")
+
+
+def payback_days(users: DataFrame, orders: DataFrame, spend: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Days until a monthly signup cohort's revenue exceeds what its channel cost that month.
+
+    Rewards paid for referrals are the cost of channel 'referral'. Only cohorts
+    whose channel and month have spend rows appear. Days count from the first of
+    the month; earlier orders count on it. NULL while the cost isn't recovered.
+    """
+    month = F.trunc("signup_date", "month").alias("signup_month")
+    members = users.select("user_id", "acquisition_channel", month).dropna().distinct()
+    paid = rewards.select("reward_id", F.to_date("granted_at").alias("spend_date"), F.lit("referral").alias("channel"), F.col("amount").cast("double").alias("cost"))
+    ledger = spend.select("spend_date", "channel", "cost").distinct().unionByName(paid.distinct().drop("reward_id"))
+    costs = (
+        spend_without_nan(ledger)
+        .groupBy(F.col("channel").alias("acquisition_channel"), F.trunc("spend_date", "month").alias("signup_month"))
+        .agg(F.sum("cost").alias("cost"))
+    )
+    cohort = ["acquisition_channel", "signup_month"]
+    placed = orders.select("order_id", "user_id", "revenue", F.to_date("order_timestamp").alias("day")).distinct()
+    daily = (
+        members.join(placed, "user_id", "left")
+        .groupBy(*cohort, F.greatest("day", "signup_month").alias("day"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    so_far = Window.partitionBy(*cohort).orderBy("day")  # a row for each day
+    running = daily.join(costs, cohort).withColumn("total", F.sum("revenue").over(so_far))
+    recovered = F.when(F.col("total").cast("double") > F.col("cost"), F.datediff("day", "signup_month"))
+    return running.groupBy(*cohort).agg(
+        F.first("cost").alias("cost"),
+        F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
+        F.min(recovered).cast("bigint").alias("payback_days"),
     )

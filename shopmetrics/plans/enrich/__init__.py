@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.flags import is_regulated, is_restricted
@@ -193,3 +193,79 @@ def orders_from_purchases(events: DataFrame, products: DataFrame) -> DataFrame:
         "shipped_to_ffl",
         F.col("price").alias("revenue"),
     )
+
+
+def abandoned_carts(events: DataFrame, sessions: DataFrame, products: DataFrame) -> DataFrame:
+    """Products added to a cart but not bought in the same session.
+
+    The user is the session's and the price the catalogue's; either is NULL
+    when unknown. Buying another product doesn't take this one off the list.
+    """
+    kind = F.col("event_type")
+    pairs = (
+        events.filter(F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
+        .filter(kind.isin("add_to_cart", "ffl_submitted", "purchase"))
+        .groupBy("session_id", "product_id")
+        .agg(
+            F.min(F.when(kind == "add_to_cart", F.col("event_timestamp"))).alias("added_at"),
+            F.bool_or(kind == "ffl_submitted").alias("ffl_submitted"),
+            F.bool_or(kind == "purchase").alias("bought"),
+        )
+        .filter(F.col("added_at").isNotNull() & ~F.col("bought"))
+    )
+    visitors = sessions.groupBy("session_id").agg(F.min("user_id").alias("user_id"))
+    listed = products.select("product_id", "product_type", "price")
+    return (
+        pairs.join(visitors, "session_id", "left")
+        .join(listed, "product_id", "left")
+        .select("session_id", "product_id", "user_id", "added_at", "ffl_submitted", "product_type", "price")
+    )
+
+
+def product_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units, revenue, cost of goods, gross profit and margin per product type.
+
+    Cost and profit cover only lines whose amount, quantity and unit cost are
+    all known. Lines of unknown products share the NULL row.
+    """
+    rows = lines.select("order_line_id", "order_id", "product_id", "quantity", "line_amount").distinct()
+    typed = rows.join(products.select("product_id", "product_type", "cost"), "product_id", "left")
+    goods = F.col("quantity") * F.col("cost")
+    costed = F.col("line_amount").isNotNull() & goods.isNotNull()
+    sums = typed.groupBy("product_type").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_amount").cast("decimal(20,2)").alias("revenue"),
+        F.sum(F.when(costed, F.col("line_amount"))).alias("costed_revenue"),
+        F.sum(F.when(costed, goods)).alias("costed_goods"),
+    )
+    profit = F.col("costed_revenue") - F.col("costed_goods")
+    return sums.select(
+        "product_type",
+        "orders",
+        "units",
+        "revenue",
+        F.col("costed_goods").cast("decimal(38,2)").alias("goods_cost"),
+        profit.cast("decimal(38,2)").alias("gross_profit"),
+        F.try_divide(profit.cast("double"), F.col("costed_revenue").cast("double")).alias("margin"),
+    )
+
+
+def order_status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every status each order has had, from when to when.
+
+    State 1 is the stored status; each different change adds one, by time.
+    """
+    created = orders.select("order_id", F.lit(0).alias("step"), F.col("order_timestamp").alias("valid_from"), "order_status").distinct()
+    changes = updates.select("order_id", F.lit(1).alias("step"), F.col("updated_at").alias("valid_from"), "order_status").distinct()
+    known = changes.join(created.select("order_id"), "order_id", "left_semi")
+    states = Window.partitionBy("order_id").orderBy("step", "valid_from", "order_status")  # one order's few changes
+    until = F.lead("valid_from").over(states)
+    return created.unionByName(known).select(
+        "order_id",
+        F.row_number().over(states).alias("state_no"),
+        "order_status",
+        "valid_from",
+        until.alias("valid_to"),
+        F.lead("step").over(states).isNull().alias("is_current"),
+    )

@@ -314,17 +314,16 @@ def cumulative_daily(
         on_arm(treatment, F.lit(1)).alias("new_treatment_sessions"),
         on_arm(treatment, F.col("n_orders")).alias("new_treatment_orders"),
     )
-    days = daily.agg(
-        F.explode(F.sequence(F.min("day"), F.max("day"), F.expr("INTERVAL 1 DAY"))).alias("day")
-    )
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = days.join(daily, "day", "left")
-    cumulative = filled.select(
+    by_day = Window.orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = daily.filter(F.col("day").isNotNull()).select(
         "day",
-        *[
-            F.coalesce(F.sum(f"new_{name}").over(running), F.lit(0)).cast("bigint").alias(name)
-            for name in _ARM_COLUMNS
-        ],
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("day")).alias("until"),
+        *[F.sum(f"new_{name}").over(running).cast("bigint").alias(name) for name in _ARM_COLUMNS],
+    )
+    # Days without sessions repeat the totals of the day before them.
+    cumulative = totals.select(
+        F.explode(F.sequence("day", "until", F.expr("INTERVAL 1 DAY"))).alias("day"), *_ARM_COLUMNS
     )
     stats = with_test_statistics(cumulative)
     return stats.select("day", *_ARM_COLUMNS, "lift", "z", "p_value")
@@ -364,17 +363,24 @@ def variant_counts(assignments: DataFrame) -> DataFrame:
     A user with two variants counts in both, so shares may add up to more
     than 1.
     """
-    pairs = (
-        assignments.filter(F.col("experiment_name").isNotNull())
-        .select("experiment_name", "variant", "user_id")
-        .distinct()
-    )
-    per_variant = pairs.groupBy("experiment_name", "variant").agg(F.count("user_id").alias("users"))
-    per_experiment = pairs.groupBy("experiment_name").agg(
-        F.count_distinct("user_id").alias("experiment_users")
-    )
-    return per_variant.join(per_experiment, "experiment_name").select(
-        "experiment_name", "variant", "users", safe_ratio("users", "experiment_users").alias("share")
+    held = F.struct(F.lit(True).alias("assigned"), "variant")
+    per_user = (
+        assignments.filter(F.col("experiment_name").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("experiment_name", "user_id")
+        .agg(F.collect_set(held).alias("variants"))
+    )
+    # Each user also counts once under a marker, which gives the experiment's total.
+    marker = F.array(F.struct(F.lit(False).alias("assigned"), F.lit(None).cast("string").alias("variant")))
+    counts = (
+        per_user.select("experiment_name", F.explode(F.concat("variants", marker)).alias("held"))
+        .groupBy("experiment_name", "held.assigned", "held.variant")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    whole = F.max(F.when(~F.col("assigned"), F.col("users"))).over(Window.partitionBy("experiment_name"))
+    return (
+        counts.withColumn("experiment_users", whole)
+        .filter("assigned")
+        .select("experiment_name", "variant", "users", safe_ratio("users", "experiment_users").alias("share"))
     )
 
 
@@ -396,7 +402,10 @@ def conflicting_assignments(assignments: DataFrame) -> DataFrame:
 def sessions_before_assignment(
     sessions: DataFrame, assignments: DataFrame, experiment: str = DEFAULT_EXPERIMENT
 ) -> DataFrame:
-    """Per variant: counted sessions, and those that began before the assignment date."""
+    """Per assigned variant: counted sessions, and those that began before the assignment date.
+
+    A variant whose users have no sessions has zero counts and a NULL share.
+    """
     arms = session_arms(
         sessions,
         assignments,
@@ -408,10 +417,19 @@ def sessions_before_assignment(
     per_session = arms.groupBy("variant", "session_id").agg(
         F.coalesce(F.bool_or(early), F.lit(False)).alias("before")
     )
-    return per_session.groupBy("variant").agg(
-        F.count("session_id").alias("sessions"),
-        F.count_if("before").cast("bigint").alias("sessions_before"),
-    ).withColumn("share_before", safe_ratio("sessions_before", "sessions"))
+    counts = per_session.groupBy(F.col("variant").alias("counted_variant")).agg(
+        F.count("session_id").alias("counted"), F.count_if("before").alias("early")
+    )
+    every = assignments.filter(F.col("experiment_name") == F.lit(experiment)).select("variant").distinct()
+    return (
+        every.join(counts, F.col("variant").eqNullSafe(F.col("counted_variant")), "left")
+        .select(
+            "variant",
+            F.coalesce("counted", F.lit(0)).cast("bigint").alias("sessions"),
+            F.coalesce("early", F.lit(0)).cast("bigint").alias("sessions_before"),
+        )
+        .withColumn("share_before", safe_ratio("sessions_before", "sessions"))
+    )
 
 
 def _poisson_one(uniform: Column, terms: int = 14) -> Column:
@@ -553,6 +571,7 @@ def revenue_per_session(
     arms = session_arms(sessions, assignments, experiment).filter(F.col("variant").isin(control, treatment))
     revenue = (
         orders.filter(F.col("session_id").isNotNull())
+        .select("order_id", "session_id", "revenue")
         .distinct()
         .groupBy("session_id")
         .agg(F.sum("revenue").cast("double").alias("session_revenue"))

@@ -1,6 +1,6 @@
 """Purchase propensity: learn each session's chance of a purchase and score new sessions.
 
-Features per session: the product types it touched (one flag per type), the
+Features per session: the product types it viewed (one flag per type), the
 buyer's state, the session's device and traffic source, all as stored. The
 label is whether the session holds a purchase event. Sessions that start
 before a cut date train a logistic regression (Spark ML, distributed); later
@@ -37,7 +37,9 @@ def session_features(
 ) -> DataFrame:
     """One row per session with its feature columns and purchase label.
 
-    A user with several states takes the smallest; a session with several
+    Product types count as touched when viewed, so that features never follow
+    from the purchase. A session without events has touched none and bought
+    nothing. A user with several states takes the smallest; a session with several
     rows takes its first start and smallest device and source.
     """
     typed = events.filter(F.col("session_id").isNotNull()).join(
@@ -45,7 +47,7 @@ def session_features(
     )
     per_session = typed.groupBy("session_id").agg(
         *[
-            F.coalesce(F.bool_or(F.col("product_type") == kind), F.lit(False)).cast("double").alias(f"touched_{kind}")
+            F.coalesce(F.bool_or((F.col("event_type") == "view_product") & (F.col("product_type") == kind)), F.lit(False)).cast("double").alias(f"touched_{kind}")
             for kind in product_types
         ],
         F.coalesce(F.bool_or(F.col("event_type") == "purchase"), F.lit(False)).cast("double").alias("label"),
@@ -57,7 +59,8 @@ def session_features(
         F.min("traffic_source").alias("traffic_source"),
     )
     states = users.groupBy("user_id").agg(F.min("state").alias("state"))
-    return visits.join(per_session, "session_id", "inner").join(states, "user_id", "left")
+    with_events = visits.join(per_session, "session_id", "left").fillna(0.0, [*(f"touched_{k}" for k in product_types), "label"])
+    return with_events.join(states, "user_id", "left")
 
 
 def _pipeline(product_types: Sequence[str]) -> Pipeline:

@@ -30,26 +30,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def key_summary(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """One row: rows, NULL-key rows, repeated keys, their rows, and differing keys.
 
-    Identical rows are first collapsed with a count (spread over all columns),
-    then grouped by key, so a repeated key costs one row per distinct version.
+    Rows are counted per key from the key columns alone; whole rows are only
+    compared where a key is repeated.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     null_key = F.lit(False)
     for part in key:
         null_key = null_key | F.col(part).isNull()
-    per_key = versions.groupBy(*key).agg(
-        F.sum("copies").alias("n"),
-        F.count(F.lit(1)).alias("versions"),
-        F.max(null_key).alias("null_key"),
-    )
-    repeated = ~F.col("null_key") & (F.col("n") > 1)
-    return per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("null_key"), F.col("n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
-        F.count_if(repeated).cast("bigint").alias("duplicated_keys"),
-        F.coalesce(F.sum(F.when(repeated, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_with_duplicated_key"),
-        F.count_if(~F.col("null_key") & (F.col("versions") > 1)).cast("bigint").alias("differing_keys"),
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).withColumn("null_key", null_key)
+    again = ~F.col("null_key") & (F.col("n") > 1)
+    repeated = per_key.filter(again).select(*key)
+    versions = df.join(repeated, list(key), "left_semi").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("versions"))
+    counts = per_key.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("null_key"), F.col("n"))).alias("null_key_rows"),
+        F.count_if(again).alias("duplicated_keys"),
+        F.sum(F.when(again, F.col("n"))).alias("rows_with_duplicated_key"),
     )
+    differing = versions.agg(F.count_if(F.col("versions") > 1).alias("differing_keys"))
+    both = counts.unionByName(differing, allowMissingColumns=True)  # one row each
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in both.columns])
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -131,7 +130,7 @@ def conform_report(tables: Mapping[str, DataFrame], schemas: Mapping) -> DataFra
     return _union(frames)
 
 
-def user_consistency(source: DataFrame, sessions: DataFrame, name: str) -> DataFrame:
+def user_consistency(source: DataFrame, key: str, sessions: DataFrame, name: str) -> DataFrame:
     """Distinct rows checked against their session's users, and the mismatches.
 
     A row is checked when its user and session are non-null and the session
@@ -143,7 +142,8 @@ def user_consistency(source: DataFrame, sessions: DataFrame, name: str) -> DataF
         .select("session_id", "user_id")
         .distinct()
     )
-    rows = source.filter(F.col("session_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
+    named = source.filter(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
+    rows = named.select(key, "session_id", "user_id").distinct()
     checked = rows.join(pairs.select("session_id").distinct(), "session_id", "left_semi")
     matched = checked.join(pairs.withColumn("matched", F.lit(True)), ["session_id", "user_id"], "left")
     return matched.agg(
@@ -155,14 +155,14 @@ def user_consistency(source: DataFrame, sessions: DataFrame, name: str) -> DataF
 
 def check_user_consistency(events: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events and orders whose user differs from their session's user."""
-    return user_consistency(events, sessions, "shop_events").unionByName(
-        user_consistency(orders, sessions, "shop_orders")
+    return user_consistency(events, "event_id", sessions, "shop_events").unionByName(
+        user_consistency(orders, "order_id", sessions, "shop_orders")
     )
 
 
 def session_durations(sessions: DataFrame) -> DataFrame:
     """Minutes from start to end per distinct session row; negative when reversed."""
-    return sessions.distinct().select(
+    return sessions.select("session_id", "session_start", "session_end").distinct().select(
         "session_id", "session_start", minutes_between("session_start", "session_end").alias("duration_minutes")
     )
 

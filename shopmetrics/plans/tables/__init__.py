@@ -22,7 +22,6 @@ from shopmetrics.operators.order_status import (
     unmatched_changes,
 )
 from shopmetrics.plans.funnel import funnel_by_day
-from shopmetrics.plans.quality import conform
 from shopmetrics.sources.schema import (
     FOREIGN_KEYS,
     LOAD_ORDER,
@@ -33,13 +32,16 @@ from shopmetrics.sources.schema import (
     STRING_LENGTHS,
 )
 
+EVENT_BATCHES = T.StructType(
+    RAW_EVENTS.fields + [T.StructField("batch_id", T.StringType()), T.StructField("event_date", T.DateType())]
+)
 EVENTS_BY_DAY = T.StructType(RAW_EVENTS.fields + [T.StructField("event_date", T.DateType(), True)])
 
 
-def write_events_by_day(events: DataFrame, path: str, num_partitions: int | None = None) -> None:
+def write_events_by_day(events: DataFrame, path: str, num_partitions: int | None = None, replace_all: bool = False) -> None:
     """Write events below ``path`` in one folder per event date (event_date=YYYY-MM-DD).
 
-    Only the dates present in ``events`` are replaced; other days stay. Rows
+    Only the dates present in ``events`` are replaced, unless ``replace_all``. Rows
     are range-partitioned on (event_date, event_id): each writer takes a
     contiguous run of days, so most days land in one file, and the sampled
     range bounds split a busy day across several writers.
@@ -49,7 +51,7 @@ def write_events_by_day(events: DataFrame, path: str, num_partitions: int | None
     spread = dated.repartitionByRange(num_partitions, *keys) if num_partitions else dated.repartitionByRange(*keys)
     (
         spread.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("event_date")
         .parquet(path)
     )
@@ -81,10 +83,17 @@ def _load_one(
     schema = STORED_SCHEMAS[name]
     columns = [f.name for f in schema.fields]
     key = list(PRIMARY_KEYS[name])
-    rows = conform(raw, schema)
-    versions = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"))
-    annotated = versions.join(per_key, key, "left")
+    extra = [c for c in raw.columns if c not in columns]
+    also = F.struct(*extra) if extra else F.lit(None).cast("string")
+    rows = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], also.alias("_also"))
+    # Only rows whose key is repeated are compared in full; the rest pass straight through.
+    repeated = rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key)
+    copies = rows.join(repeated, key, "left_semi").groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("_also").alias("_also")
+    )
+    per_key = copies.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"))
+    once = rows.join(repeated, key, "left_anti").withColumns({"_copies": F.lit(1).cast("bigint"), "_versions": F.lit(1).cast("bigint")})
+    annotated = once.unionByName(copies.join(per_key, key))
 
     reasons: list[tuple[Column, str]] = []
     null_key = F.lit(False)
@@ -110,13 +119,13 @@ def _load_one(
     for cond, label in reasons:
         reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
     staged_path = f"{root}/_staging/{STORED_NAMES[name]}"
-    annotated.select(*columns, "_copies", reason.alias("_reason")).write.mode("overwrite").parquet(staged_path)
+    annotated.select(*columns, "_also", "_copies", reason.alias("_reason")).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     staged.filter(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(
         f"{root}/{STORED_NAMES[name]}"
     )
-    raw_row = F.to_json(F.struct(*columns))
+    raw_row = F.to_json(F.struct(*[F.col(f"_also.{c}" if c in extra else c).alias(c) for c in raw.columns]), {"ignoreNullFields": "false"})
     rejected = staged.filter(F.col("_reason").isNotNull()).select(
         F.col("_reason").alias("reason"), raw_row.alias("raw_row"), F.col("_copies").alias("copies")
     )
@@ -151,8 +160,7 @@ def load_store_tables(spark: SparkSession, raw: Mapping[str, DataFrame], root: s
     strings fit their declared lengths, and each non-null foreign key matches
     a row already loaded into the parent table; at most one copy of identical
     rows loads. Every other row goes to ``root/_quarantine`` with its table,
-    reason and raw row (one quarantine row per distinct raw row, with its
-    number of copies); each table's rows sit in ``table_name=<table>``. Values
+    reason, raw row with all its columns as JSON, and number of copies; each table's rows sit in ``table_name=<table>``. Values
     are never trimmed or recased. Each table is overwritten, so a rerun after
     a stop gives the same tables.
 
@@ -235,20 +243,25 @@ def read_daily_funnel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_FUNNEL).parquet(path).select("day", "views", "adds", "ffl", "purchases")
 
 
-def refresh_funnel_days(events_log: DataFrame, batch: DataFrame, result_path: str) -> None:
-    """Recompute the daily funnel for exactly the event days a new batch touches.
+def write_event_batch(batch: DataFrame, log: str, batch_id: str) -> None:
+    """Store one delivery of events in ``log``, by event date; a rerun replaces it whole."""
+    write_events_by_day(batch.select(*RAW_EVENTS.fieldNames()), f"{log}/batch_id={batch_id}", replace_all=True)
+
 
-    ``events_log`` is the event log partitioned by ``event_date`` (as written
-    by :func:`write_events_by_day`) and does not yet hold the batch. The days
-    of the batch, late days included, are recomputed from the log's rows of
-    those days plus the batch; the semi join on the partition column lets
-    Spark prune the log to those days. Other days are left untouched, and
-    rerunning the same batch writes the same rows.
+def read_event_batches(spark: SparkSession, log: str) -> DataFrame:
+    """All deliveries stored by :func:`write_event_batch`."""
+    return spark.read.schema(EVENT_BATCHES).option("basePath", log).parquet(log)
+
+
+def refresh_funnel_days(batch: DataFrame, batch_id: str, log: str, result_path: str) -> None:
+    """Add a batch of events to the log and recompute the daily funnel for the days it touches.
+
+    Late days are included; other days are left as they are. The log keeps each
+    batch under its id, so later batches see the earlier ones, and rerunning a
+    batch changes nothing. Only the touched days' folders are read.
     """
-    batch_rows = batch.select(*[c for c in RAW_EVENTS.fieldNames()]).withColumn(
-        "event_date", F.to_date("event_timestamp")
-    )
-    days = batch_rows.select("event_date").distinct()
-    old_rows = events_log.join(days, "event_date", "left_semi")
-    touched = old_rows.unionByName(batch_rows)
-    write_daily_funnel(funnel_by_day(touched), result_path)
+    spark = batch.sparkSession
+    write_event_batch(batch, log, batch_id)
+    events = read_event_batches(spark, log)
+    days = events.filter(F.col("batch_id") == batch_id).select("event_date").distinct()
+    write_daily_funnel(funnel_by_day(events.join(days, "event_date", "left_semi")), result_path)

@@ -85,6 +85,21 @@ CHANNEL_SPEND = _struct(
     ("channel", T.StringType()),
     ("cost", T.DoubleType()),
 )
+ORDER_LINES = _struct(
+    ("order_line_id", _ID),
+    ("order_id", _ID),
+    ("product_id", _ID),
+    ("quantity", T.LongType()),
+    ("line_amount", _MONEY),
+)
+REFERRAL_REWARDS = _struct(
+    ("reward_id", _ID),
+    ("referrer_id", _ID),
+    ("referred_user_id", _ID),
+    ("reward_kind", T.StringType()),
+    ("amount", _MONEY),
+    ("granted_at", _TS),
+)
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "shop_users": USERS,
@@ -95,6 +110,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "order_updates": ORDER_UPDATES,
     "experiment_assignments": ASSIGNMENTS,
     "channel_spend": CHANNEL_SPEND,
+    "order_lines": ORDER_LINES,
+    "referral_rewards": REFERRAL_REWARDS,
 }
 
 # The six stored tables, keyed by the raw table each one is loaded from.

@@ -69,7 +69,7 @@ def jdbc_key_bounds(
     """Smallest and largest ``key`` in a database table, computed by the database."""
     query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties or {}).first()
-    lo, hi = row["lo"], row["hi"]
+    lo, hi = row[0], row[1]
     if lo is None:
         return 0, 1
     return int(lo), int(hi) + 1
@@ -151,6 +151,14 @@ class ShopTables:
     def assignments(self) -> DataFrame:
         return self.table("experiment_assignments")
 
+    @property
+    def rewards(self) -> DataFrame:
+        return self.table("referral_rewards")
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.table("order_lines")
+
     @property
     def spend(self) -> DataFrame:
         return self.table("channel_spend")

@@ -9,8 +9,8 @@ counted twice:
 * appends go to a file sink, whose commit log makes each batch land once;
 * running aggregates are written whole by ``foreachBatch`` with an overwrite,
   so replaying a batch rewrites the same table;
-* status changes are written per batch id, so a replay replaces its own
-  output, and readers merge them with an idempotent ``max``.
+* status changes are written per batch id and merged with an idempotent
+  ``max``, so a replay rewrites the same rows.
 
 Redelivered copies are dropped with streaming deduplication on their key.
 Because late rows must still count however late they arrive, no watermark
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from shopmetrics.functions.stats import safe_ratio
 from shopmetrics.operators.order_status import apply_changes, latest_changes, split_orders
 from shopmetrics.operators.stages import BASIC_STAGES
-from shopmetrics.sources.schema import ORDERS, RAW_EVENTS
+from shopmetrics.sources.schema import RAW_EVENTS
 
 
 def file_stream(
@@ -137,7 +137,7 @@ def running_channel_revenue(
     Exactly repeated order rows count once, however far apart they arrive.
     """
     people = users.select("user_id", "acquisition_channel").distinct()
-    distinct_orders = orders.dropDuplicates(list(ORDERS.fieldNames()))
+    distinct_orders = orders.dropDuplicates(["order_id"])
     totals = (
         distinct_orders.join(people, "user_id", "inner")
         .groupBy("acquisition_channel")
@@ -186,16 +186,36 @@ def running_conversion(
     return _run(writer, checkpoint, available_now)
 
 
-def status_changes(updates: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Record each batch's newest change per order below ``changes/batch_id=N``.
-
-    A replayed batch overwrites its own folder. Readers merge all batches
-    with :func:`current_status` so an older change arriving late never
-    replaces a newer one.
+def status_changes(
+    updates: DataFrame, orders: DataFrame, root: str, checkpoint: str, available_now: bool = True, folders: int = 64
+) -> StreamingQuery:
+    """Merge a stream of status changes into the orders table below ``root``.
+
+    Orders lie in ``folders`` folders by a hash of order_id. Each batch records
+    its newest change per order under its batch id, then rewrites the folders
+    it touches from the orders given and all recorded changes, never from what
+    it replaces. So a replayed batch gives the same table, and an older change
+    that arrives late never replaces a newer one. The first batch writes all
+    folders. Read the table with :func:`current_status`.
     """
+    base, changes = f"{root}/base", f"{root}/changes"
+    folder = F.pmod(F.xxhash64("order_id"), F.lit(folders)).cast("int").alias("folder")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest_changes(batch).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        if batch_id == 0:
+            clean, _ = split_orders(orders)
+            clean.select("*", folder).write.mode("overwrite").partitionBy("folder").parquet(base)
+        newest = latest_changes(batch).select("*", folder)
+        newest.write.mode("overwrite").partitionBy("folder").parquet(f"{changes}/batch_id={batch_id}")
+        stored = spark.read.parquet(base)
+        recorded = spark.read.schema(_CHANGES).parquet(changes).filter(F.col("batch_id") <= batch_id)
+        if batch_id:
+            touched = recorded.filter(F.col("batch_id") == batch_id).select("folder").distinct()
+            touched = [r["folder"] for r in touched.collect()]  # at most one row for each folder
+            stored, recorded = (df.filter(F.col("folder").isin(touched)) for df in (stored, recorded))
+        merged = apply_changes(stored.drop("folder"), latest_changes(recorded)).select("*", folder)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder").parquet(f"{root}/orders")
 
     writer = updates.writeStream.foreachBatch(write)
     return _run(writer, checkpoint, available_now)
@@ -208,15 +228,14 @@ _CHANGES = T.StructType(
         T.StructField("order_status", T.StringType()),
         T.StructField("shipped_to_ffl", T.BooleanType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("folder", T.IntegerType()),
     ]
 )
 
 
-def current_status(spark: SparkSession, orders: DataFrame, changes: str) -> DataFrame:
-    """The orders table with every recorded change merged: the newest wins."""
-    clean, _ = split_orders(orders)
-    recorded = spark.read.schema(_CHANGES).parquet(changes).drop("batch_id")
-    return apply_changes(clean, latest_changes(recorded.join(clean.select("order_id"), "order_id", "left_semi")))
+def current_status(spark: SparkSession, root: str) -> DataFrame:
+    """The orders table that :func:`status_changes` keeps."""
+    return spark.read.parquet(f"{root}/orders").drop("folder")
 
 
 __all__ = [

@@ -72,11 +72,12 @@ def test_late_status_changes_never_overwrite_newer_ones(spark, sf01, work):
     tables = ShopTables(spark, sf01)
     # Deliver the newest changes first, so older ones arrive late.
     files = _split_into_files(tables.order_updates.withColumn("rank", -F.unix_micros(F.col("updated_at").cast("timestamp"))), "rank", 3, work)
-    source, changes, checkpoint = work / "source", str(work / "changes"), str(work / "checkpoint")
-    _deliver(files, source)
-    updates = st.file_stream(spark, str(source), ORDER_UPDATES, max_files_per_trigger=1)
-    st.status_changes(updates, changes, checkpoint)
-    streamed = st.current_status(spark, tables.orders, changes)
+    source, root, checkpoint = work / "source", str(work / "orders"), str(work / "checkpoint")
+    for delivered in (files[:1], files[1:]):  # the second run restarts from the checkpoint
+        _deliver(delivered, source)
+        updates = st.file_stream(spark, str(source), ORDER_UPDATES, max_files_per_trigger=1)
+        st.status_changes(updates, tables.orders, root, checkpoint)
+    streamed = st.current_status(spark, root)
     batch = jt.upsert_order_updates(spark, sf01, str(work / "batch"))
     assert _rows(streamed) == _rows(batch)
 
@@ -115,3 +116,19 @@ def test_hourly_counts_and_channel_revenue_survive_a_restart(spark, sf01, work):
     )
     assert _rows(spark.read.parquet(hourly)) == _rows(expected_hourly.select("window_start", "event_type", "events"))
     assert _rows(spark.read.parquet(revenue)) == _rows(channel_revenue(tables.users, tables.orders))
+
+
+def test_running_conversion_survives_a_restart(spark, sf01, work):
+    from shopmetrics.plans.experiments import ab_conversion, session_arms
+    from shopmetrics.sources.schema import ORDERS
+
+    tables = ShopTables(spark, sf01)
+    files = _split_into_files(tables.orders, "order_timestamp", 3, work)
+    arms = session_arms(tables.sessions, tables.assignments).select("session_id", "variant").distinct()
+    per_variant = arms.groupBy("variant").agg(F.count("session_id").alias("sessions"))
+    for delivered in (files[:1], files[1:]):
+        _deliver(delivered, work / "source")
+        orders = st.file_stream(spark, str(work / "source"), ORDERS, max_files_per_trigger=1)
+        st.running_conversion(orders, arms, per_variant, str(work / "result"), str(work / "checkpoint"))
+    expected = ab_conversion(tables.sessions, tables.assignments, tables.orders)
+    assert _rows(spark.read.parquet(str(work / "result"))) == _rows(expected)

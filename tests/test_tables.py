@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from decimal import Decimal
 
@@ -114,7 +115,7 @@ def test_refresh_rewrites_only_touched_days(spark, sf001):
     cut = F.to_timestamp_ntz(F.lit("2026-05-20 00:00:00"))
     initial, batch = events.filter(F.col("ingested_at") < cut), events.filter(F.col("ingested_at") >= cut)
     root = _root(spark, "refresh")
-    tb.write_events_by_day(initial, f"{root}/log")
+    tb.write_event_batch(initial, f"{root}/log", "0")
     tb.write_daily_funnel(funnel_by_day(initial), f"{root}/result")
     result_dir = Path(root.removeprefix("file:")) / "result"
 
@@ -123,7 +124,7 @@ def test_refresh_rewrites_only_touched_days(spark, sf001):
 
     before = files()
     touched = {f"day={r.d}" for r in batch.select(F.to_date("event_timestamp").alias("d")).distinct().collect()}
-    tb.refresh_funnel_days(tb.read_events_by_day(spark, f"{root}/log"), batch, f"{root}/result")
+    tb.refresh_funnel_days(batch, "1", f"{root}/log", f"{root}/result")
     after = files()
     untouched = set(before) - touched
     assert untouched, "the batch should leave some days alone"
@@ -131,5 +132,41 @@ def test_refresh_rewrites_only_touched_days(spark, sf001):
     assert any(after[day] != before.get(day) for day in touched)
     expected = sorted(map(tuple, funnel_by_day(events).select("day", "views", "adds", "ffl", "purchases").collect()))
     assert sorted(map(tuple, tb.read_daily_funnel(spark, f"{root}/result").collect())) == expected
-    tb.refresh_funnel_days(tb.read_events_by_day(spark, f"{root}/log"), batch, f"{root}/result")
+    tb.refresh_funnel_days(batch, "1", f"{root}/log", f"{root}/result")
     assert sorted(map(tuple, tb.read_daily_funnel(spark, f"{root}/result").collect())) == expected
+
+
+def test_later_batches_of_a_day_see_earlier_ones(spark):
+    def batch(session):
+        row = {"event_id": session, "session_id": session, "event_type": "view_product", "event_timestamp": START, "ingested_at": START}
+        return _add(spark, edge_tables(spark)["shop_events"].limit(0), "shop_events", row)
+
+    root = _root(spark, "batches")
+    for name in ("first", "second", "third", "third"):
+        tb.refresh_funnel_days(batch(len(name)), name, f"{root}/log", f"{root}/result")
+    # "first" and "third" hold the same session, "second" another one.
+    assert [r.views for r in tb.read_daily_funnel(spark, f"{root}/result").collect()] == [2]
+
+
+def test_quarantine_keeps_the_whole_raw_row(spark):
+    t = edge_tables(spark)
+    row = {"event_id": 77, "session_id": 999, "event_type": "search", "event_timestamp": START, "ingested_at": START}
+    t["shop_events"] = _add(spark, t["shop_events"], "shop_events", row)
+    root = _root(spark, "load")
+    tb.load_store_tables(spark, t, root)
+    kept = [r for r in spark.read.parquet(f"{root}/_quarantine").collect() if r.table_name == "shop_events"]
+    assert [(r.reason, json.loads(r.raw_row), r.copies) for r in kept] == [
+        (
+            "orphan_session_id",
+            {
+                "event_id": 77,
+                "session_id": 999,
+                "user_id": None,
+                "event_type": "search",
+                "product_id": None,
+                "event_timestamp": "2026-03-01T10:00:00.000",
+                "ingested_at": "2026-03-01T10:00:00.000",
+            },
+            1,
+        )
+    ]
