@@ -18,8 +18,13 @@ from shopmetrics.llm.jobs import SHINGLE_WORDS, SIMHASH_BITS, mixture, write_and
 from shopmetrics.llm.staging import staged
 
 
+BROADCAST_ROWS = 2_000_000  # of one number each
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(staged(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    ids = staged(dropped.select("doc_id"), "dropped")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
