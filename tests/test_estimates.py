@@ -31,7 +31,7 @@ def test_approx_users_within_five_percent(spark, sf01):
 def test_quantiles_within_one_percent_of_rank(spark, sf01):
     t = ShopTables(spark, sf01)
     values = {}
-    for row in buyer_orders(t.orders.filter(F.col("revenue").isNotNull()), t.users, ["acquisition_channel"]).select(
+    for row in buyer_orders(t.orders.filter(F.col("revenue").isNotNull()), t.users, ["acquisition_channel"], ["revenue"]).select(
         "acquisition_channel", "revenue"
     ).collect():
         values.setdefault(row.acquisition_channel, []).append(row.revenue)
