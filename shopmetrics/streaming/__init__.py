@@ -15,7 +15,7 @@ counted twice:
 Redelivered copies are dropped with streaming deduplication on their key.
 Because late rows must still count however late they arrive, no watermark
 bounds that state: it holds one entry per key, kept in the state store
-(RocksDB is the recommended provider for large key sets).
+(RocksDB in sessions made by ``create_session``).
 """
 
 from __future__ import annotations
