@@ -19,6 +19,8 @@ TABLES = (
     "order_updates",
     "experiment_assignments",
     "channel_spend",
+    "order_lines",
+    "referral_rewards",
 )
 
 
