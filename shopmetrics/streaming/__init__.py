@@ -9,6 +9,8 @@ counted twice:
 * appends go to a file sink, whose commit log makes each batch land once;
 * running aggregates are written whole by ``foreachBatch`` with an overwrite,
   so replaying a batch rewrites the same table;
+* revenue and conversion are counted per batch and stored under the batch id,
+  so replaying a batch replaces its counts;
 * status changes are written per batch id and merged with an idempotent
   ``max``, so a replay rewrites the same rows.
 
@@ -20,6 +22,8 @@ bounds that state: it holds one entry per key, kept in the state store
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -129,21 +133,47 @@ def hourly_event_counts(events: DataFrame, result: str, checkpoint: str, availab
     return _run(writer, checkpoint, available_now)
 
 
+def _add_up(count: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame], result: str):
+    """Count each batch by itself and combine the counts of all batches in the table at ``result``.
+
+    ``count`` sees only the batch's new rows. They are held while it runs, so
+    the planner knows their size and can broadcast them to large fixed tables.
+    Counts lie beside ``result`` under their batch id: a replay replaces them.
+    """
+    counts = f"{result.rstrip('/')}_by_batch"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.persist()
+        try:
+            new.count()
+            counted = count(new)
+            counted.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+        finally:
+            new.unpersist()
+        stored = batch.sparkSession.read.schema(counted.schema).parquet(f"{counts}/batch_id=*")
+        combine(stored).write.mode("overwrite").parquet(result)
+
+    return write
+
+
 def running_channel_revenue(
     orders: DataFrame, users: DataFrame, result: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Revenue per buyer acquisition channel while orders arrive.
 
     Exactly repeated order rows count once, however far apart they arrive.
+    Each batch joins only its new orders to their buyers.
     """
     people = users.select("user_id", "acquisition_channel").distinct()
-    distinct_orders = orders.dropDuplicates(["order_id"])
-    totals = (
-        distinct_orders.join(people, "user_id", "inner")
-        .groupBy("acquisition_channel")
-        .agg(F.sum("revenue").alias("total_revenue"))
-    )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_overwrite(result))
+
+    def count(new: DataFrame) -> DataFrame:
+        return new.join(people, "user_id").groupBy("acquisition_channel").agg(F.sum("revenue").alias("revenue"))
+
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("acquisition_channel").agg(F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"))
+
+    new_orders = orders.select("order_id", "user_id", "revenue").dropDuplicates(["order_id"])
+    writer = new_orders.writeStream.outputMode("append").foreachBatch(_add_up(count, combine, result))
     return _run(writer, checkpoint, available_now)
 
 
@@ -159,30 +189,26 @@ def running_conversion(
 
     ``arms`` holds distinct (session_id, variant) pairs and
     ``sessions_per_variant`` the fixed (variant, sessions) counts; both come
-    from the fixed session and assignment tables. Each order is kept once.
+    from the fixed session and assignment tables. Each order is kept once, and
+    each batch joins only its new orders to their sessions.
     """
     pairs = (
         orders.filter(F.col("session_id").isNotNull() & F.col("order_id").isNotNull())
         .select("session_id", "order_id")
         .dropDuplicates()
     )
-    per_variant = pairs.join(arms, "session_id", "inner").groupBy("variant").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        joined = sessions_per_variant.join(
-            batch.withColumnRenamed("variant", "order_variant"),
-            sessions_per_variant["variant"].eqNullSafe(F.col("order_variant")),
-            "left",
+    def count(new: DataFrame) -> DataFrame:
+        return new.join(arms, "session_id").groupBy(F.col("variant").alias("order_variant")).agg(F.count("*").alias("orders"))
+
+    def combine(counts: DataFrame) -> DataFrame:
+        total = counts.groupBy("order_variant").agg(F.sum("orders").alias("orders"))
+        joined = sessions_per_variant.join(total, F.col("variant").eqNullSafe(F.col("order_variant")), "left")
+        return joined.select("variant", "sessions", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")).withColumn(
+            "conversion_rate", safe_ratio("orders", "sessions")
         )
-        joined.select(
-            "variant",
-            "sessions",
-            F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        ).withColumn("conversion_rate", safe_ratio("orders", "sessions")).write.mode("overwrite").parquet(result)
 
-    writer = per_variant.writeStream.outputMode("complete").foreachBatch(write)
+    writer = pairs.writeStream.outputMode("append").foreachBatch(_add_up(count, combine, result))
     return _run(writer, checkpoint, available_now)
 
 
