@@ -12,17 +12,17 @@ FEATURES = 1 << 10
 
 
 def with_topics(docs: DataFrame, topics: int = 8, sample: int = 4000, seed: int = 0) -> DataFrame:
-    """Topic and number of words of each row of ``docs`` (text), beside its other columns.
+    """Topic and number of words of each row of ``docs`` (doc_id, text), beside its other columns.
 
     Adds ``n_words`` (runs without white space, 0 for NULL) and ``topic``, the
     nearest of ``topics`` cluster centres of hashed word counts. Centres are
-    learned from about ``sample`` documents chosen by a hash of their text;
-    every document is assigned. Without any words to learn from, topic is NULL.
+    learned from about ``sample`` documents chosen by a hash of id and text, so
+    that copies of one text aren't all chosen together; every document is assigned. Without any words to learn from, topic is NULL.
     """
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+"), "")
     split = docs.withColumn("n_words", F.size(words).cast("long")).withColumn("word_list", words)
     number = max(1, docs.count())
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     chosen = split.where((place * number < sample) & (F.col("n_words") > 0)).select("word_list").cache()
     try:
         if chosen.isEmpty():
