@@ -25,6 +25,7 @@ BITS = 64
 SEED = 42
 BLOCK_BYTES = 1 << 20
 CELL_ROWS = 8192
+BROADCAST_ROWS = 1_000_000  # of two numbers each
 _BLANKS = b" \t\n\x0b\x0c\r"
 
 
@@ -79,21 +80,22 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fp long")
 
 
-def segment_variants(fp: Column, max_bits: int) -> Column:
-    """Index entries of a fingerprint: each segment with each of its bits left out."""
+def segment_masks(max_bits: int) -> list[int]:
+    """For each bit, the mask of its segment without that bit, as a signed long."""
     segments = max_bits // 2 + 1
     edges = [BITS * i // segments for i in range(segments + 1)]
-    entries = []
-    for low, high in zip(edges, edges[1:]):
-        for bit in range(low, high):
-            kept = ((1 << high) - (1 << low)) & ~(1 << bit)
-            signed = kept - (1 << BITS) if kept >> (BITS - 1) else kept
-            entries.append(F.xxhash64(F.lit(bit), fp.bitwiseAND(F.lit(signed))))
-    return F.array(*entries)
+    masks = [((1 << high) - (1 << low)) & ~(1 << bit) for low, high in zip(edges, edges[1:]) for bit in range(low, high)]
+    return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
 
-def _links_within(keys: np.ndarray, fps: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join what rows with equal keys, which stand together, join.
+def _entry(max_bits: int) -> Column:
+    """The index entry of the fingerprint ``fp`` with ``bit`` left out of its segment."""
+    masks = F.array(*map(F.lit, segment_masks(max_bits)))
+    return F.xxhash64("bit", F.col("fp").bitwiseAND(F.get(masks, F.col("bit"))))
+
+
+def _links_within(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what fingerprints with equal keys, which stand together, join.
 
     Short runs give each of their close pairs. In a long run most rows soon
     hang together; only the others are then compared with the whole run.
@@ -109,13 +111,13 @@ def _links_within(keys: np.ndarray, fps: np.ndarray, ids: np.ndarray, max_bits:
         if not len(at):
             break
         near = at[np.bitwise_count(fps[at] ^ fps[at + step]) <= max_bits]
-        left.append(ids[near])
-        right.append(ids[near + step])
+        left.append(fps[near])
+        right.append(fps[near + step])
     for start, size in zip(first[sizes > 32].tolist(), sizes[sizes > 32].tolist()):
         a, b = _spanning_links(fps[start : start + size], max_bits)
-        left.append(ids[start + a])
-        right.append(ids[start + b])
-    return (np.concatenate(left), np.concatenate(right)) if left else (ids[:0], ids[:0])
+        left.append(fps[start + a])
+        right.append(fps[start + b])
+    return (np.concatenate(left), np.concatenate(right)) if left else (fps[:0], fps[:0])
 
 
 def _spanning_links(fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,24 +139,29 @@ def _spanning_links(fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
     return (np.concatenate(left), np.concatenate(right)) if left else (group[:0], group[:0])
 
 
-def close_links(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Links a, b that connect all ``nodes`` (id, fp) connected by steps of at most ``max_bits`` bits.
+def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links a, b that connect all fingerprints connected by steps of at most ``max_bits`` bits.
 
-    Fingerprints should be distinct. An index entry with very many rows is
-    cut into blocks, and every two blocks meet in a task of their own.
+    ``prints`` has distinct fingerprints ``fp``. Only they and the number of the
+    left-out bit are shuffled; the index entry follows from both. An entry with
+    very many rows is cut into blocks, and every two blocks meet in a task of
+    their own.
     """
-    entries = nodes.select("id", "fp", F.explode(segment_variants(F.col("fp"), max_bits)).alias("entry"))
-    crowded = entries.groupBy("entry").count().where(F.col("count") > CELL_ROWS).select("entry", F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    entry = _entry(max_bits)
+    variants = prints.select("fp", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit"))
+    sizes = variants.groupBy(entry.alias("entry")).count().where(F.col("count") > CELL_ROWS)
+    crowded = staged(sizes.select("entry", F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("blocks")), "crowded_entries")
+    crowded = F.broadcast(crowded) if crowded.count() <= BROADCAST_ROWS else crowded
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
     cells = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     )
-    dealt = entries.join(crowded, "entry", "left").select("id", "fp", "entry", F.explode(cells).alias("cell"))
+    dealt = variants.join(crowded, entry == F.col("entry"), "left").select("fp", "bit", F.explode(cells).alias("cell"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in _with_end(batches):
-            rows = [batch[c].to_numpy() for c in ("entry", "cell", "fp", "id")] if batch is not None else None
+            rows = [batch[c].to_numpy() for c in ("entry", "cell", "fp")] if batch is not None else None
             if rows is not None and rest is not None:
                 rows = [np.concatenate(x) for x in zip(rest, rows)]
             if batch is None:
@@ -167,11 +174,12 @@ def close_links(nodes: DataFrame, max_bits: int) -> DataFrame:
                 ready, rest = [x[:cut] for x in rows], [x[cut:] for x in rows]
             if len(ready[0]):
                 runs = np.cumsum(np.concatenate(([0], (ready[0][1:] != ready[0][:-1]) | (ready[1][1:] != ready[1][:-1]))))
-                a, b = _links_within(runs, ready[2].view(np.uint64), ready[3], max_bits)
-                pairs = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), 1), axis=0)
+                a, b = _links_within(runs, ready[2].view(np.uint64), max_bits)
+                pairs = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), 1), axis=0).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return dealt.repartition("entry", "cell").sortWithinPartitions("entry", "cell").mapInArrow(link, "a long, b long").distinct()
+    met = dealt.repartition(entry, "cell").select(entry.alias("entry"), "cell", "fp")
+    return met.sortWithinPartitions("entry", "cell").mapInArrow(link, "a long, b long").distinct()
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -190,9 +198,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     others. Rows without a doc_id link nothing and have no component.
     """
     prints = staged(fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words), "fingerprints")
-    nodes = prints.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("id"))
-    joined = connected_components(close_links(nodes, max_bits))
-    groups = nodes.join(joined, nodes["id"] == joined["node"], "left").select("fp", F.coalesce("component", "id").alias("component_id"))
+    nodes = staged(prints.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct_fingerprints")
+    joined = connected_components(close_links(nodes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    least = nodes.join(joined, "fp").groupBy("component").agg(F.min("id").alias("least"))
+    groups = nodes.join(joined.join(least, "component"), "fp", "left").select("fp", F.coalesce("least", "id").alias("component_id"))
     return prints.join(groups, "fp", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),

@@ -77,8 +77,9 @@ def test_crowded_entries_keep_all_links(spark, monkeypatch):
     near = {rng.getrandbits(64) & 0xFF0F | 1 << 60: None for _ in range(300)}
     prints = [*near, *(rng.getrandbits(64) for _ in range(50))]
     monkeypatch.setattr(simhash, "CELL_ROWS", 20)
-    rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)]
-    links = {tuple(r) for r in simhash.close_links(spark.createDataFrame(rows, "id long, fp long"), 4).collect()}
+    places = {p - (1 << 64) if p >> 63 else p: i for i, p in enumerate(prints)}
+    found = simhash.close_links(spark.createDataFrame([(p,) for p in places], "fp long"), 4).collect()
+    links = {tuple(sorted((places[a], places[b]))) for a, b in found}
     close = lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4
     everyone = [*range(len(prints))]
     assert all(close(a, b) for a, b in links)
