@@ -24,6 +24,7 @@ SIMHASH_BITS = 4
 QUERY_EVERY = 100
 NEIGHBOURS = 10
 TEMPER = {"source": 0.9, "lang": 0.9, "topic": 0.9}
+TOKEN_BUDGET = 0.8  # share of the corpus's tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,12 +65,14 @@ def mixture(docs: DataFrame) -> DataFrame:
     """Which of ``docs`` (doc_id, text, source, lang) to train on, for evener sources, languages and topics.
 
     The targets lie between the corpus's own shares of tokens and equal ones.
+    The mixture holds about ``TOKEN_BUDGET`` of all tokens, however rare some
+    combinations are; those too rare to reach their target are taken whole.
     Returns doc_id, source, lang, topic, tokens, probability and selected.
     """
     sized = staged(topics.with_topics(docs.select("doc_id", "text", "source", "lang")).drop("text"), "document_topics")
     tokens = F.col("n_words")
     targets = {name: mixing.tempered_shares(sized, name, tokens, exponent) for name, exponent in TEMPER.items()}
-    return mixing.mix_to_targets(sized, targets, tokens, keep=["source", "lang", "topic"])
+    return mixing.mix_to_targets(sized, targets, tokens, keep=["source", "lang", "topic"], budget=TOKEN_BUDGET)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ Targets are given per attribute, such as source, language and topic, not per
 combination. Iterative proportional fitting scales the corpus's token counts to
 one attribute's targets after another until all hold at once, which keeps the
 dependence between the attributes that the corpus has. Each document is then
-drawn with the probability that its combination's weight asks for.
+drawn with the probability that its combination's weight and the budget of
+tokens ask for.
 """
 
 from __future__ import annotations
@@ -41,6 +42,24 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
     return table
 
 
+def fill_budget(tokens: np.ndarray, rate: np.ndarray, budget: float) -> np.ndarray:
+    """Probabilities in proportion to ``rate`` that draw ``budget`` of ``tokens`` in expectation.
+
+    Whatever would exceed probability 1 is taken whole, and the others share
+    the rest of the budget. A budget beyond all tokens with a rate takes them all.
+    """
+    scale = 0.0
+    while True:  # each turn takes more of them whole, or ends
+        whole = rate * scale >= 1
+        left = float((tokens * rate)[~whole].sum())
+        if left <= 0:
+            return (rate > 0).astype(float)
+        wider = (budget - float(tokens[whole].sum())) / left
+        if wider <= scale * (1 + 1e-12):
+            return np.minimum(rate * scale, 1.0)
+        scale = wider
+
+
 def tempered_shares(docs: DataFrame, attribute: str, tokens: Column, exponent: float, most: int = 1000) -> dict[str, float]:
     """Target shares between the corpus's own and equal ones.
 
@@ -59,15 +78,19 @@ def tempered_shares(docs: DataFrame, attribute: str, tokens: Column, exponent: f
     return {k: s**exponent / total for k, s in shares.items()}
 
 
-def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], tokens: Column, keep: Sequence[str] = (), seed: int = 0) -> DataFrame:
+def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], tokens: Column, keep: Sequence[str] = (), seed: int = 0, budget: float | None = None) -> DataFrame:
     """Decide for each row of ``docs`` whether it belongs to the mixture.
 
     ``targets`` maps each attribute column to the shares of tokens its values
     should have; NULL and values it doesn't name are ``other``, which gets
     nothing unless it is named. ``tokens`` gives a document's size. Returns
-    doc_id, the columns ``keep``, tokens, probability and selected for each input row. The rarest
-    combination against its target is taken whole, and all others in
-    proportion, so no document is repeated. The draw is a hash of doc_id and
+    doc_id, the columns ``keep``, tokens, probability and selected for each input row.
+
+    ``budget`` is the share of all tokens to draw. Combinations too rare for
+    their part of it are taken whole, and the others fill the budget in
+    proportion. Without a budget, the sample is the largest that meets all
+    targets: the rarest combination against its target is taken whole, and all
+    others in proportion. No document is repeated. The draw is a hash of doc_id and
     ``seed``: the same document is always drawn alike, and copies of a row
     together. A row without doc_id is drawn like any other. Texts without
     tokens are never selected.
@@ -85,7 +108,7 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]],
         table[tuple(row[c] for c in cells)] = row["tokens"]
     wanted = rake(table, [np.array([shares.get(n, 0.0) for n in known]) for shares, known in zip(targets.values(), names)])
     rate = np.divide(wanted, table, out=np.zeros_like(table), where=table > 0)
-    rate /= rate.max(initial=0) or 1.0
+    rate = rate / (rate.max(initial=0) or 1.0) if budget is None else fill_budget(table, rate, budget * table.sum())
 
     at = np.argwhere(rate > 0)
     rates = docs.sparkSession.createDataFrame([(*map(int, i), float(rate[tuple(i)])) for i in at], ", ".join([*(f"{c} int" for c in cells), "probability double"]))

@@ -205,6 +205,18 @@ def test_mixture_meets_its_targets(spark, none):
     assert mixing.mix_to_targets(none, targets, F.lit(3)).count() == 0
 
 
+def test_rare_sources_do_not_shrink_the_mixture(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "case when id < 2 then 'rare' when id % 3 = 0 then 'small' else 'big' end as source")
+    targets = {"source": mixing.tempered_shares(rows, "source", F.lit(3), 0.5)}
+    mixed = mixing.mix_to_targets(rows, targets, F.lit(3), keep=["source"], budget=0.6)
+    drawn = {r.source: (r.n, r.p) for r in mixed.where("selected").groupBy("source").agg(F.count("*").alias("n"), F.max("probability").alias("p")).collect()}
+    assert drawn["rare"] == (2, 1.0)
+    assert abs(sum(n for n, _ in drawn.values()) / 20_000 - 0.6) < 0.02
+    assert abs(drawn["big"][0] / drawn["small"][0] - 2**0.5) < 0.1
+    assert np.allclose(mixing.fill_budget(np.array([1.0, 9.0, 90.0]), np.array([50.0, 2.0, 1.0]), 55.0), [1.0, 1.0, 0.5])
+    assert mixing.fill_budget(np.array([5.0, 5.0]), np.array([1.0, 0.0]), 9.0).tolist() == [1.0, 0.0]
+
+
 @pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="TOKENIZER_DIR names the folder of tokenizer files")
 def test_pipeline_stages(spark, docs):
     folder = run_dir(spark, "pipeline_test")
