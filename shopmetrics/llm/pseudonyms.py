@@ -22,15 +22,25 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-KINDS = re.compile(
-    r"(?P<email>\b[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]))"
-    r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
-    r"|(?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d/-]|\.\d))"
-    r"|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d))"
-    r"|(?P<social>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
-    r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
-    r"|(?P<phone>(?<![\d-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-]))"
-)
+PATTERNS = {
+    "email": r"\b[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d/-]|\.\d)",
+    "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
+    "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
+    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d)",
+    "phone": r"(?<![\d-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+}
+KINDS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+EACH_KIND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+SHORTEST_CARD, SHORTEST_IBAN = 13, 15
+COUNTRIES = {  # by the length of their account numbers
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_LENGTHS = {country: length for length, names in COUNTRIES.items() for country in names.split()}
 
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
@@ -134,7 +144,8 @@ def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str | Non
     if kind == "card":
         if _luhn(plain[:-1]) != int(plain[-1]):
             return None
-        new = _walk(plain[:-1], lambda _: True, key, kind, undo)
+        after = _luhn(plain)  # stays, so that digits after the number pass or fail with it as they did before
+        new = _walk(plain[:-1], lambda x: _luhn(f"{x}{_luhn(x)}") == after, key, kind, undo)
         return _replaced(text, f"{new}{_luhn(new)}")
     if kind == "iban":
         country, check, account = plain[:2], plain[2:4], plain[4:]
@@ -149,17 +160,52 @@ def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str | Non
     return _replaced(text, prefix + _walk(number, rule, key, kind, undo)) if rule(number) else None
 
 
-def replace_all(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
-    """The text with pseudonyms for all valid values, and their number."""
-    n = 0
+def _spans(kind: str, text: str) -> Iterator[str]:
+    """The parts of ``text`` from its start that may be a value of ``kind``, likeliest first.
+
+    Digits or capitals after a card or account number can match as if they
+    belonged to it. An account number has its country's length; a card number
+    may end at any group.
+    """
+    length = IBAN_LENGTHS.get(text[:2]) if kind == "iban" else None
+    places = [i for i, c in enumerate(text, 1) if c.isalnum()]
+    if length and length < len(places):
+        yield text[: places[length - 1]]
+    yield text
+    if kind == "card" or kind == "iban" and not length:
+        least = SHORTEST_CARD if kind == "card" else SHORTEST_IBAN
+        for n in range(len(places) - 1, least - 1, -1):
+            if places[n] > places[n - 1] + 1:
+                yield text[: places[n - 1]]
+
+
+def _value_at(text: str, start: int, key: bytes, undo: bool) -> tuple[int, str] | None:
+    """End and pseudonym of the valid value that starts at ``start``, if there is one."""
+    for kind, pattern in EACH_KIND.items():
+        if match := pattern.match(text, start):
+            for part in _spans(kind, match[0]):
+                if (new := _cached(kind, part, key, undo)) is not None:
+                    return start + len(part), new
+    return None
 
-    def change(match: re.Match) -> str:
-        nonlocal n
-        new = _cached(match.lastgroup, match[0], key, undo)
-        n += new is not None
-        return match[0] if new is None else new
 
-    return KINDS.sub(change, text), n
+def replace_all(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
+    """The text with pseudonyms for all valid values, and their number.
+
+    Where a match isn't valid, the search goes on after its first blank. If
+    other digits stand right before a value, a pseudonym can by chance let
+    them pass as part of it; undoing the text then misses that value.
+    """
+    done = at = n = 0
+    parts = []
+    while match := KINDS.search(text, at):
+        if found := _value_at(text, match.start(), key, undo):
+            parts += text[done : match.start()], found[1]
+            done = at = found[0]
+            n += 1
+        else:
+            at = text.find(" ", match.start(), match.end()) + 1 or match.end()
+    return "".join([*parts, text[done:]]), n
 
 
 _cached = lru_cache(1 << 16)(pseudonym)

@@ -156,6 +156,24 @@ def test_pseudonyms_keep_format_and_link():
     assert sorted(pseudonyms.permute(i, 1000, key, "n") for i in range(1000)) == [*range(1000)]
 
 
+def test_pseudonyms_of_values_beside_digits_and_capitals():
+    key = b"a key for tests"  # this and all values are made up for the test
+    card, account, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "212 555 0147"
+    new_card, new_account, new_phone = (pseudonyms.replace_all(x, key)[0] for x in (card, account, phone))
+    assert card != new_card and account != new_account and phone != new_phone
+    for after in (" 12/27", " 123", " 12", "-123", " 1227 123", " EUR", "-1227-123"):
+        assert pseudonyms.replace_all(card + after, key) == (new_card + after, 1)
+        assert pseudonyms.replace_all(new_card + after, key, undo=True) == (card + after, 1)
+    for after in (" EUR", " 100 EUR", " PAID", " 12/27"):
+        assert pseudonyms.replace_all(account + after, key) == (new_account + after, 1)
+        assert pseudonyms.replace_all(new_account + after, key, undo=True) == (account + after, 1)
+    assert pseudonyms.replace_all("4111111111111111 123", key) == (new_card.replace(" ", "") + " 123", 1)
+    assert pseudonyms.replace_all(f"{account} {card} 12/27", key) == (f"{new_account} {new_card} 12/27", 2)
+    assert pseudonyms.replace_all(f"AB12 {card}", key) == (f"AB12 {new_card}", 1)
+    assert pseudonyms.replace_all(f"No 17 {card}", key) == (f"No 17 {new_card}", 1)
+    assert pseudonyms.replace_all(f"{phone} 124", key) == (f"{new_phone} 124", 1)
+
+
 def test_pseudonyms_of_odd_rows(docs, none):
     found = by_id(pseudonyms.pseudonymize(docs, b"k"))
     assert {i: t for i, (t, _) in found.items()} == corpus()[0]
