@@ -28,8 +28,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; drop texts that are in none."""
+    """Set ``lang`` to the language found in the text; drop texts that are in none.
+
+    Languages are learned from the labelled rows of ``docs``. If no row with
+    letters has a label, only texts without a letter are dropped, and the rest
+    keep ``lang`` NULL.
+    """
     profiles = language.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # carries whole rows past the prediction
     found = language.identify_language(rows, profiles).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("doc_id")[c].alias(c) for c in docs.columns])

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, passages, pseudonyms, simhash, staging, token_files, vector_search
+from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, passages, pseudonyms, simhash, stages, staging, token_files, vector_search
 from shopmetrics.session import run_dir
 
 from tests.llm import brute
@@ -210,6 +210,12 @@ def test_languages_are_told_apart(spark):
     assert {v[0] for v in by_id(language.identify_language(rest, nothing)).values()} == {"und"}
 
 
+def test_unlabelled_texts_stay(spark, docs):
+    left = stages.keep_known_languages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.lang for r in left.collect()} == {i: None for i in corpus()[0] if i not in (46, 47, 48)}
+
+
 def test_mixture_meets_its_targets(spark, none):
     table = np.array([[70.0, 10.0], [10.0, 10.0]])
     raked = mixing.rake(table, [np.array([0.5, 0.5]), np.array([0.6, 0.4])])
