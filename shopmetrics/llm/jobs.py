@@ -69,7 +69,7 @@ def mixture(docs: DataFrame) -> DataFrame:
     combinations are; those too rare to reach their target are taken whole.
     Returns doc_id, source, lang, topic, tokens, probability and selected.
     """
-    sized = staged(topics.with_topics(docs.select("doc_id", "text", "source", "lang")).drop("text"), "document_topics")
+    sized = staged(topics.with_topics(docs.select("doc_id", "text", "source", "lang")), "document_topics")
     tokens = F.col("n_words")
     targets = {name: mixing.tempered_shares(sized, name, tokens, exponent) for name, exponent in TEMPER.items()}
     return mixing.mix_to_targets(sized, targets, tokens, keep=["source", "lang", "topic"], budget=TOKEN_BUDGET)

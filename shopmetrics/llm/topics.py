@@ -8,32 +8,29 @@ from pyspark.ml.feature import HashingTF, IDF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.staging import staged
+
 FEATURES = 1 << 10
 
 
-def with_topics(docs: DataFrame, topics: int = 8, sample: int = 4000, seed: int = 0) -> DataFrame:
-    """Topic and number of words of each row of ``docs`` (doc_id, text), beside its other columns.
+def with_topics(docs: DataFrame, topics: int = 8, seed: int = 0) -> DataFrame:
+    """Topic and number of words of each row of ``docs`` (doc_id, text), beside its other columns except text.
 
     Adds ``n_words`` (runs without white space, 0 for NULL) and ``topic``, the
-    nearest of ``topics`` cluster centres of hashed word counts. Centres are
-    learned from about ``sample`` documents chosen by a hash of id and text, so
-    that copies of one text aren't all chosen together; every document is assigned. Without any words to learn from, topic is NULL.
+    nearest of ``topics`` cluster centres of hashed word counts. Word weights
+    and centres are learned from all documents with words, whose counts are
+    stored once. Without any words to learn from, topic is NULL.
     """
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+"), "")
-    split = docs.withColumn("n_words", F.size(words).cast("long")).withColumn("word_list", words)
-    number = max(1, docs.count())
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = split.where((place * number < sample) & (F.col("n_words") > 0)).select("word_list").cache()
-    try:
-        if chosen.isEmpty():
-            return split.drop("word_list").withColumn("topic", F.lit(None).cast("int"))
-        steps = [
-            HashingTF(inputCol="word_list", outputCol="word_counts", numFeatures=FEATURES),
-            IDF(inputCol="word_counts", outputCol="word_weights"),
-            Normalizer(inputCol="word_weights", outputCol="word_vector"),
-            KMeans(featuresCol="word_vector", predictionCol="topic", k=topics, seed=seed, maxIter=10, initSteps=1),
-        ]
-        model = Pipeline(stages=steps).fit(chosen)
-    finally:
-        chosen.unpersist()
-    return model.transform(split).drop("word_list", "word_counts", "word_weights", "word_vector")
+    split = docs.withColumn("word_list", words).withColumn("n_words", F.size("word_list").cast("long"))
+    hashing = HashingTF(inputCol="word_list", outputCol="word_counts", numFeatures=FEATURES)
+    counted = staged(hashing.transform(split).drop("text", "word_list"), "word_counts")
+    known = counted.where("n_words > 0")
+    if known.isEmpty():
+        return counted.drop("word_counts").withColumn("topic", F.lit(None).cast("int"))
+    steps = [
+        IDF(inputCol="word_counts", outputCol="word_weights"),
+        Normalizer(inputCol="word_weights", outputCol="word_vector"),
+        KMeans(featuresCol="word_vector", predictionCol="topic", k=topics, seed=seed, maxIter=10),
+    ]
+    return Pipeline(stages=steps).fit(known).transform(counted).drop("word_counts", "word_weights", "word_vector")

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, passages, pseudonyms, simhash, stages, staging, token_files, vector_search
+from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, passages, pseudonyms, simhash, stages, staging, token_files, topics, vector_search
 from shopmetrics.session import run_dir
 
 from tests.llm import brute
@@ -216,6 +216,13 @@ def test_unlabelled_texts_stay(spark, docs):
     assert {r.doc_id: r.lang for r in left.collect()} == {i: None for i in corpus()[0] if i not in (46, 47, 48)}
 
 
+def test_rare_topics_get_a_centre(spark):
+    text = "case when id % 10000 = 7 then 'moon star comet' when id % 2 = 0 then 'apple pear plum' else 'steel iron zinc' end"
+    rows = spark.range(40_000).selectExpr("id as doc_id", f"{text} as text", "substr(text, 1, 1) as first")
+    found = topics.with_topics(rows, topics=3).groupBy("first").agg(F.collect_set("topic").alias("topics")).collect()
+    assert sorted(t for r in found for t in r.topics) == [0, 1, 2]
+
+
 def test_mixture_meets_its_targets(spark, none):
     table = np.array([[70.0, 10.0], [10.0, 10.0]])
     raked = mixing.rake(table, [np.array([0.5, 0.5]), np.array([0.6, 0.4])])
