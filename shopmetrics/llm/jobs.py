@@ -61,23 +61,25 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_index(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
 
 
-def mixture(docs: DataFrame) -> DataFrame:
+def mixture(docs: DataFrame, tokenizers: str) -> DataFrame:
     """Which of ``docs`` (doc_id, text, source, lang) to train on, for evener sources, languages and topics.
 
     The targets lie between the corpus's own shares of tokens and equal ones.
     The mixture holds about ``TOKEN_BUDGET`` of all tokens, however rare some
     combinations are; those too rare to reach their target are taken whole.
+    Tokens are those that :func:`write_and_index` writes.
     Returns doc_id, source, lang, topic, tokens, probability and selected.
     """
-    sized = staged(topics.with_topics(docs.select("doc_id", "text", "source", "lang")), "document_topics")
-    tokens = F.col("n_words")
+    counted = token_files.with_token_counts(docs.select("doc_id", "text", "source", "lang"), os.path.join(tokenizers, TOKENIZER))
+    sized = staged(topics.with_topics(counted), "document_topics")
+    tokens = F.col("tokens")
     targets = {name: mixing.tempered_shares(sized, name, tokens, exponent) for name, exponent in TEMPER.items()}
     return mixing.mix_to_targets(sized, targets, tokens, keep=["source", "lang", "topic"], budget=TOKEN_BUDGET)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training mixture over all documents."""
-    return mixture(_table(spark, folder, "documents"))
+    return mixture(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
 
 
 def web_archives(spark: SparkSession, folder: str) -> DataFrame:

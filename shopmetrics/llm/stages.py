@@ -56,7 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw documents so that sources, languages and topics get their target shares of tokens."""
-    return _without(docs, mixture(docs).where(~F.col("selected")))
+    return _without(docs, mixture(docs, os.environ["TOKENIZER_DIR"]).where(~F.col("selected")))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

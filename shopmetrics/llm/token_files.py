@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmetrics.llm.staging import SharedFile, open_shared
 
@@ -106,6 +107,20 @@ def _is_latin(text: str) -> bool:
     return True
 
 
+def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``docs`` (text) with ``tokens``, the number of ids that each text takes in token files.
+
+    The id that ends a document counts too, but a text without any other has 0.
+    """
+    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+
+    def count(texts: pa.Array) -> pa.Array:
+        lengths = (len(encoder.value.encode(text.as_py() or "")) for text in texts)
+        return pa.array([n + 1 if n else 0 for n in lengths], pa.int64())
+
+    return docs.withColumn("tokens", F.arrow_udf(count, "long")("text"))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) into token files in ``folder``.
 

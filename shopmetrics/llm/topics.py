@@ -28,9 +28,9 @@ def with_topics(docs: DataFrame, topics: int = 8, seed: int = 0) -> DataFrame:
     known = counted.where("n_words > 0")
     if known.isEmpty():
         return counted.drop("word_counts").withColumn("topic", F.lit(None).cast("int"))
-    steps = [
+    steps = [  # by rows, because the blocks of KMeans fail with fewer different texts than topics
         IDF(inputCol="word_counts", outputCol="word_weights"),
         Normalizer(inputCol="word_weights", outputCol="word_vector"),
-        KMeans(featuresCol="word_vector", predictionCol="topic", k=topics, seed=seed, maxIter=10),
+        KMeans(featuresCol="word_vector", predictionCol="topic", k=topics, seed=seed, maxIter=10, solver="row"),
     ]
     return Pipeline(stages=steps).fit(known).transform(counted).drop("word_counts", "word_weights", "word_vector")

@@ -11,10 +11,11 @@ import zlib
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, passages, pseudonyms, simhash, stages, staging, token_files, topics, vector_search
+from shopmetrics.llm import archives, decontamination, jobs, language, line_dedup, mixing, passages, pseudonyms, simhash, stages, staging, token_files, topics, vector_search
 from shopmetrics.session import run_dir
 
 from tests.llm import brute
@@ -236,6 +237,16 @@ def test_mixture_meets_its_targets(spark, none):
     assert mixing.mix_to_targets(none, targets, F.lit(3)).count() == 0
 
 
+def test_mixture_weighs_texts_by_tokens(spark, tmp_path):
+    letters = {c: i for i, c in enumerate("abc日本語")}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.BPE(vocab=letters, merges=[]))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / jobs.TOKENIZER))
+    rows = [(1, "日本語" * 100, "s", "ja"), (2, "ab c", "s", "en"), (3, None, "s", "en"), (4, " \n", "s", None)]
+    mixed = jobs.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), str(tmp_path))
+    assert {r.doc_id: r.tokens for r in mixed.collect()} == {1: 301, 2: 4, 3: 0, 4: 0}
+
+
 def test_rare_sources_do_not_shrink_the_mixture(spark):
     rows = spark.range(20_000).selectExpr("id as doc_id", "case when id < 2 then 'rare' when id % 3 = 0 then 'small' else 'big' end as source")
     targets = {"source": mixing.tempered_shares(rows, "source", F.lit(3), 0.5)}
