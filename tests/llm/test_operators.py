@@ -11,7 +11,6 @@ import zlib
 
 import numpy as np
 import pytest
-import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -238,6 +237,7 @@ def test_mixture_meets_its_targets(spark, none):
 
 
 def test_mixture_weighs_texts_by_tokens(spark, tmp_path):
+    tokenizers = pytest.importorskip("tokenizers")
     letters = {c: i for i, c in enumerate("abc日本語")}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.BPE(vocab=letters, merges=[]))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
