@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm import archives, decontamination, language, line_dedup, mixing, passages, pseudonyms, simhash, token_files, topics, vector_search
+from shopmetrics.llm import archives, clustering, decontamination, extraction, language, line_dedup, mixing, passages, pseudonyms, simhash, token_files, topics, vector_search
 from shopmetrics.llm.staging import staged
 from shopmetrics.session import run_dir
 
@@ -23,6 +23,8 @@ SHINGLE_WORDS = 4
 SIMHASH_BITS = 4
 QUERY_EVERY = 100
 NEIGHBOURS = 10
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 40, 5, 2
+DIMENSIONS, CLUSTER_SCALE = 64, 256
 TEMPER = {"source": 0.9, "lang": 0.9, "topic": 0.9}
 TOKEN_BUDGET = 0.8  # share of the corpus's tokens
 
@@ -128,3 +130,21 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     batches = line_dedup.in_batches(_table(spark, folder, "documents"), LINE_BATCHES)
     left = line_dedup.dedup_lines(batches, line_dedup.LineIndex(spark))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of all vectors of 64 components, with the spread of each and of all."""
+    vectors = vector_search.scaled_vectors(_table(spark, folder, "embeddings"), CLUSTER_SCALE).where(F.size("vector") == DIMENSIONS)
+    found = clustering.cluster_vectors(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    clusters = found.centroids.crossJoin(found.centroids.agg(F.try_sum("inertia").alias("total"))).select(  # a row for each cluster
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.col("total").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
