@@ -6,6 +6,8 @@ Division never throws: a zero or NULL divisor gives NULL.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,3 +107,18 @@ def pooled_z(
 def is_significant(p_value: Column | str, alpha: float = 0.05) -> Column:
     """True when p is strictly below alpha; false when p is NULL."""
     return F.coalesce(_col(p_value) < F.lit(alpha), F.lit(False))
+
+
+def log_factorial(n: Column | str) -> Column:
+    """ln(n!) for n >= 0 by Stirling's series, accurate to about 1e-13.
+
+    The series is taken at n + 9, and the surplus factors are divided out.
+    """
+    n = _col(n).cast("double")
+    z = n + 9
+    series = (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2
+    series += 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - 1 / (1680 * z**7) + 1 / (1188 * z**9)
+    surplus = F.lit(1.0)
+    for k in range(1, 9):
+        surplus = surplus * (n + k)
+    return series - F.log(surplus)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.formatting import percent, fixed
 from shopmetrics.plans import experiments as ex
+from shopmetrics.plans import outcomes
 from shopmetrics.session import run_dir
 from shopmetrics.sources.tables import ShopTables
 
@@ -127,3 +128,21 @@ def ab_revenue_per_session(spark: SparkSession, folder: str, experiment: str = e
     """Revenue per session by arm for one experiment, with Welch's test."""
     t = ShopTables(spark, folder)
     return ex.revenue_per_session(t.sessions, t.assignments, t.orders, experiment)
+
+
+def ab_daily_verdict(spark: SparkSession, folder: str, experiment: str = ex.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Verdict after each day of one experiment that may be acted on at once."""
+    t = ShopTables(spark, folder)
+    return outcomes.daily_verdict(t.assignments, t.sessions, t.orders, experiment)
+
+
+def time_to_first_order(spark: SparkSession, folder: str, experiment: str = ex.DEFAULT_EXPERIMENT) -> DataFrame:
+    """How long users of each arm take to order, counting those who haven't yet."""
+    t = ShopTables(spark, folder)
+    return outcomes.time_to_first_order(t.assignments, t.sessions, t.orders, experiment)
+
+
+def ab_adjusted_revenue(spark: SparkSession, folder: str, experiment: str = ex.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Revenue effect of one experiment, adjusted by what users spent before it."""
+    t = ShopTables(spark, folder)
+    return outcomes.adjusted_revenue(t.assignments, t.sessions, t.orders, experiment)
