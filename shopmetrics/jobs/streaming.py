@@ -15,6 +15,7 @@ from shopmetrics.plans.experiments import session_arms
 from shopmetrics.session import run_dir
 from shopmetrics.sources.schema import ORDER_UPDATES, ORDERS, RAW_EVENTS
 from shopmetrics.sources.tables import ShopTables
+from shopmetrics.streaming import followups
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +73,17 @@ def stream_order_status(spark: SparkSession, folder: str, output: str | None = N
     updates = st.table_stream(spark, folder, "order_updates.parquet", ORDER_UPDATES)
     st.status_changes(updates, ShopTables(spark, folder).orders, out, f"{out}/checkpoint")
     return st.current_status(spark, out)
+
+
+def stream_cart_reminders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Carts left alone for half an hour while events stream in."""
+    out = output or run_dir(spark, "cart_reminders")
+    followups.cart_reminders(_events(spark, folder), f"{out}/reports", f"{out}/checkpoint")
+    return followups.read_cart_reminders(spark, f"{out}/reports")
+
+
+def stream_missing_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Purchases without an order within an hour while events and orders stream in."""
+    out = output or run_dir(spark, "missing_orders")
+    followups.missing_orders(_events(spark, folder), _orders(spark, folder), f"{out}/reports", f"{out}/checkpoint")
+    return followups.read_missing_orders(spark, f"{out}/reports")

@@ -70,7 +70,8 @@ def table_stream(
     return reader.parquet(f"{folder.rstrip('/')}/{{{table}}}")
 
 
-def _run(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    """Start a stream that resumes from ``checkpoint``; with ``available_now``, wait until all stored input is taken."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start(path) if path else writer.start()
@@ -96,7 +97,7 @@ def ingest_events(
     """
     deduplicated = events.dropDuplicates(["event_id"])
     writer = deduplicated.writeStream.format("parquet").outputMode("append")
-    return _run(writer, checkpoint, available_now, table)
+    return run_stream(writer, checkpoint, available_now, table)
 
 
 def read_ingested_events(spark: SparkSession, table: str) -> DataFrame:
@@ -117,7 +118,7 @@ def running_funnel(events: DataFrame, result: str, checkpoint: str, available_no
         *[F.count_if(F.col("event_type") == stage).cast("bigint").alias(name) for name, stage in BASIC_STAGES.items()]
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(result))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def hourly_event_counts(events: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -130,7 +131,7 @@ def hourly_event_counts(events: DataFrame, result: str, checkpoint: str, availab
         F.col("window.start").cast("timestamp_ntz").alias("window_start"), "event_type", "events"
     )
     writer = shaped.writeStream.outputMode("complete").foreachBatch(_overwrite(result))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def _add_up(count: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame], result: str):
@@ -174,7 +175,7 @@ def running_channel_revenue(
 
     new_orders = orders.select("order_id", "user_id", "revenue").dropDuplicates(["order_id"])
     writer = new_orders.writeStream.outputMode("append").foreachBatch(_add_up(count, combine, result))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def running_conversion(
@@ -209,7 +210,7 @@ def running_conversion(
         )
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(_add_up(count, combine, result))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def status_changes(
@@ -244,7 +245,7 @@ def status_changes(
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder").parquet(f"{root}/orders")
 
     writer = updates.writeStream.foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 _CHANGES = T.StructType(
@@ -265,6 +266,7 @@ def current_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
+    "run_stream",
     "file_stream",
     "table_stream",
     "ingest_events",
