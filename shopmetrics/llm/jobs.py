@@ -102,9 +102,13 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all passages of 400 bytes or more that stand anywhere else in the documents."""
+    """Remove all passages of 400 bytes or more that stand anywhere else in the documents.
+
+    ``text`` is what is left; a character that a cut falls into becomes U+FFFD.
+    """
     left = passages.remove_repeated(_table(spark, folder, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,112 +6,114 @@ one attribute's targets after another until all hold at once, which keeps the
 dependence between the attributes that the corpus has. Each document is then
 drawn with the probability that its combination's weight and the budget of
 tokens ask for.
+
+Counts, targets and weights are tables, and each scaling is a grouped sum and a
+join. An attribute may have as many values as it likes, such as one for each
+web site.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.staging import staged
+
 OTHER = "other"
+BROADCAST_ROWS = 200_000  # of a few short texts and a number each
+
+
+def _value(attribute: str) -> Column:
+    return F.coalesce(F.col(attribute).cast("string"), F.lit(OTHER))
+
 
+def tempered_shares(docs: DataFrame, attribute: str, tokens: Column, exponent: float) -> DataFrame:
+    """value and share: targets between the corpus's own shares of tokens and equal ones.
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, most_rounds: int = 1000) -> np.ndarray:
-    """Scale the table ``tokens`` until its sums along each axis are in proportion to ``targets``.
+    A value with n tokens gets n ** exponent, in proportion to all others: 1
+    keeps the corpus, 0 treats all values alike. NULL counts as ``other``.
+    """
+    sizes = docs.groupBy(_value(attribute).alias("value")).agg(F.sum(tokens).alias("tokens")).where("tokens > 0")
+    return sizes.select("value", F.pow("tokens", F.lit(exponent)).alias("share"))
+
+
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-6, most_rounds: int = 100) -> DataFrame:
+    """``cells`` (a column for each attribute, tokens) with ``weight``, whose sums follow ``targets``.
 
-    Categories without tokens can't be filled; their share goes to the rest in
-    proportion. If the empty cells let no table meet all targets, the result is
-    the last round's, which meets those of the last axis.
+    Every attribute's sums are in proportion to the shares of its values, within
+    ``tolerance`` of the total. Values without tokens can't be filled; their
+    share goes to the rest in proportion. Cells of values without a share are
+    left out. If the missing cells let no weights meet all targets, the result
+    is the last round's, which meets those of the last attribute.
     """
-    table = tokens / max(tokens.sum(), 1e-300)
-    axes = range(table.ndim)
+    for name, shares in targets.items():
+        cells = cells.join(shares.where("share > 0").select(F.col("value").alias(name), F.col("share").alias(f"{name} share")), name)
+    cells = staged(cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double")), "mixture_cells")
+    totals = {n: cells.groupBy(n).agg(F.first(f"{n} share").alias("s")).agg(F.sum("s")).first()[0] or 1.0 for n in targets}
     for _ in range(most_rounds):
-        worst = 0.0
-        for axis, target in enumerate(targets):
-            sums = table.sum(tuple(a for a in axes if a != axis))
-            wanted = np.where(sums > 0, target, 0.0)
-            wanted = wanted / max(wanted.sum(), 1e-300)
-            factor = np.divide(wanted, sums, out=np.zeros_like(sums), where=sums > 0)
-            worst = max(worst, float(np.abs(sums - wanted).max(initial=0)))
-            table = table * factor.reshape([-1 if a == axis else 1 for a in axes])
-        if worst < tolerance:
+        scaled, misses = cells, []
+        for name, total in totals.items():
+            sums = scaled.groupBy(name).agg(F.sum("weight").alias(f"{name} sum"))
+            share = F.col(f"{name} share") / total
+            misses.append(F.abs(F.col(f"{name} sum") - share))
+            scaled = scaled.join(sums, name).withColumn("weight", F.col("weight") * share / F.col(f"{name} sum"))
+        cells = staged(scaled.select(*cells.columns[: len(targets)], "tokens", *[f"{n} share" for n in targets], "weight", F.greatest(*misses, F.lit(0.0)).alias("miss")), "mixture_cells")
+        if (cells.agg(F.max("miss")).first()[0] or 0.0) < tolerance:
             break
-    return table
+        cells = cells.drop("miss")
+    return cells.select(*targets, "tokens", "weight")
 
 
-def fill_budget(tokens: np.ndarray, rate: np.ndarray, budget: float) -> np.ndarray:
-    """Probabilities in proportion to ``rate`` that draw ``budget`` of ``tokens`` in expectation.
+def fill_budget(cells: DataFrame, budget: float | None) -> DataFrame:
+    """``cells`` with ``probability``, in proportion to weight / tokens, that draws ``budget`` of all tokens in expectation.
 
-    Whatever would exceed probability 1 is taken whole, and the others share
-    the rest of the budget. A budget beyond all tokens with a rate takes them all.
+    Whatever would exceed probability 1 is taken whole, and the others share the
+    rest of the budget. A budget beyond all tokens takes them all. Without a
+    budget, the cell with the largest weight for its tokens is taken whole, and
+    all others in proportion.
     """
+    rate = F.col("weight") / F.col("tokens")
+    largest = cells.agg(F.max(rate)).first()[0] or 1.0
+    if budget is None:
+        return cells.withColumn("probability", rate / largest)
     scale = 0.0
-    while True:  # each turn takes more of them whole, or ends
+    while True:  # each turn takes more cells whole, or ends
         whole = rate * scale >= 1
-        left = float((tokens * rate)[~whole].sum())
-        if left <= 0:
-            return (rate > 0).astype(float)
-        wider = (budget - float(tokens[whole].sum())) / left
+        taken, left = cells.agg(F.sum(F.when(whole, F.col("tokens"))), F.sum(F.when(~whole, F.col("weight")))).first()
+        if not left:
+            return cells.withColumn("probability", F.lit(1.0))
+        wider = (budget - float(taken or 0)) / left
         if wider <= scale * (1 + 1e-12):
-            return np.minimum(rate * scale, 1.0)
+            return cells.withColumn("probability", F.least(rate * scale, F.lit(1.0)))
         scale = wider
 
 
-def tempered_shares(docs: DataFrame, attribute: str, tokens: Column, exponent: float, most: int = 1000) -> dict[str, float]:
-    """Target shares between the corpus's own and equal ones.
-
-    A category with share s gets s ** exponent, rescaled: 1 keeps the corpus,
-    0 treats all alike. Names the ``most`` largest categories; all others
-    together count as ``other``.
-    """
-    name = F.coalesce(F.col(attribute).cast("string"), F.lit(OTHER))
-    sizes = docs.groupBy(name.alias("name")).agg(F.sum(tokens).cast("double").alias("tokens")).where("tokens > 0")
-    rows = sizes.orderBy(F.desc("tokens"), "name").limit(most).collect()
-    rest = (sizes.agg(F.sum("tokens")).first()[0] or 0.0) - sum(r["tokens"] for r in rows)
-    shares = {r["name"]: r["tokens"] for r in rows}
-    if rest > 0.5:
-        shares[OTHER] = shares.get(OTHER, 0.0) + rest
-    total = sum(s**exponent for s in shares.values()) or 1.0
-    return {k: s**exponent / total for k, s in shares.items()}
-
-
-def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], tokens: Column, keep: Sequence[str] = (), seed: int = 0, budget: float | None = None) -> DataFrame:
+def mix_to_targets(docs: DataFrame, targets: Mapping[str, DataFrame], tokens: Column, keep: Sequence[str] = (), seed: int = 0, budget: float | None = None) -> DataFrame:
     """Decide for each row of ``docs`` whether it belongs to the mixture.
 
-    ``targets`` maps each attribute column to the shares of tokens its values
-    should have; NULL and values it doesn't name are ``other``, which gets
-    nothing unless it is named. ``tokens`` gives a document's size. Returns
-    doc_id, the columns ``keep``, tokens, probability and selected for each input row.
-
-    ``budget`` is the share of all tokens to draw. Combinations too rare for
-    their part of it are taken whole, and the others fill the budget in
-    proportion. Without a budget, the sample is the largest that meets all
-    targets: the rarest combination against its target is taken whole, and all
-    others in proportion. No document is repeated. The draw is a hash of doc_id and
-    ``seed``: the same document is always drawn alike, and copies of a row
-    together. A row without doc_id is drawn like any other. Texts without
-    tokens are never selected.
+    ``targets`` maps each attribute column to a table of value and share, the
+    part of all tokens that documents with this value should have, in proportion
+    to the other values. NULL has the value ``other``. Values without a share get
+    nothing. ``tokens`` gives a document's size. Returns doc_id, the columns
+    ``keep``, tokens, probability and selected for each input row.
+
+    ``budget`` is the share of all tokens to draw (:func:`fill_budget`).
+    Combinations too rare for their part of it are taken whole, and the others
+    fill the budget in proportion. Without a budget, the sample is the largest
+    that meets all targets. No document is repeated. The draw is a hash of doc_id
+    and ``seed``: the same document is always drawn alike, and copies of a row
+    together. A row without doc_id is drawn like any other. Texts without tokens
+    are never selected.
     """
     cells = [f"cell{i}" for i in range(len(targets))]
-    names = [list(dict.fromkeys([*shares, OTHER])) for shares in targets.values()]
-
-    def place(attribute: str, known: list[str]) -> Column:
-        ids = F.create_map(*[F.lit(x) for i, name in enumerate(known) for x in (name, i)])
-        return F.coalesce(F.try_element_at(ids, F.coalesce(F.col(attribute).cast("string"), F.lit(OTHER))), F.lit(known.index(OTHER)))
-
-    sized = docs.select("doc_id", *keep, F.coalesce(tokens.cast("long"), F.lit(0)).alias("tokens"), *[place(a, k).alias(c) for a, k, c in zip(targets, names, cells)])
-    table = np.zeros([len(k) for k in names])
-    for row in sized.groupBy(*cells).agg(F.sum("tokens").alias("tokens")).collect():  # at most a row for each combination that targets name
-        table[tuple(row[c] for c in cells)] = row["tokens"]
-    wanted = rake(table, [np.array([shares.get(n, 0.0) for n in known]) for shares, known in zip(targets.values(), names)])
-    rate = np.divide(wanted, table, out=np.zeros_like(table), where=table > 0)
-    rate = rate / (rate.max(initial=0) or 1.0) if budget is None else fill_budget(table, rate, budget * table.sum())
-
-    at = np.argwhere(rate > 0)
-    rates = docs.sparkSession.createDataFrame([(*map(int, i), float(rate[tuple(i)])) for i in at], ", ".join([*(f"{c} int" for c in cells), "probability double"]))
+    sized = docs.select("doc_id", *keep, F.coalesce(tokens.cast("long"), F.lit(0)).alias("tokens"), *[_value(a).alias(c) for a, c in zip(targets, cells)])
+    table = staged(sized.groupBy(*cells).agg(F.sum("tokens").alias("tokens")), "mixture_tokens")
+    total = table.agg(F.sum("tokens")).first()[0] or 0
+    raked = rake(table, dict(zip(cells, targets.values())))
+    rates = staged(fill_budget(raked, None if budget is None else budget * total).select(*cells, "probability"), "mixture_rates")
+    rates = F.broadcast(rates) if rates.count() <= BROADCAST_ROWS else rates
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
     probability = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
-    return sized.join(F.broadcast(rates), cells, "left").select("doc_id", *keep, "tokens", probability.alias("probability"), (draw < probability).alias("selected"))
+    return sized.join(rates, cells, "left").select("doc_id", *keep, "tokens", probability.alias("probability"), (draw < probability).alias("selected"))

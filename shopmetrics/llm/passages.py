@@ -17,6 +17,7 @@ among texts that agree in a 64-bit hash of another part.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ LENGTH = 400
 REACH = 128  # places in which a passage's anchor is searched
 BROADCAST_ROWS = 2_000_000  # of a few numbers each
 _BLOCK = 1 << 22
+_PART = 1 << 16  # rows made at a time
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -61,15 +63,16 @@ def _anchor_rows(docs: DataFrame, full: bool) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                data = (text.as_py() or "").encode()
-                for at, first, last in anchors(data):
-                    common = _hash(data[at : at + LENGTH - REACH + 1])
-                    rows.append((common, doc_id, at, first, last, _hash(data[first : last + LENGTH], at - first)) if full else (common,))
-            if rows:
+            for rows in batched(located(batch), _PART):
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
+    def located(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            data = (text.as_py() or "").encode()
+            for at, first, last in anchors(data):
+                common = _hash(data[at : at + LENGTH - REACH + 1])
+                yield (common, doc_id, at, first, last, _hash(data[first : last + LENGTH], at - first)) if full else (common,)
+
     names = ["common", "doc_id", "at", "first", "last", "whole"] if full else ["common"]
     return docs.mapInArrow(find, ", ".join(f"{n} long" for n in names))
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -25,6 +24,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +32,22 @@ from pyspark.sql import functions as F
 from shopmetrics.llm.staging import SharedFile, open_shared
 
 NO_ID = np.iinfo(np.int64).min
-_STOP = re.compile(r"(?<=[a-z\xe0-\xf6\xf8-\xff])(?=[.,](?: |\n|$))")  # between a word and the stop after it
+SLICE_BYTES = 1 << 22  # of text encoded at a time
+_PLAIN = r"^([\x{00}-\x{3B}\x{3D}-\x{FF}])*$"  # Latin-1 without the sign that opens special tokens
+_STOP = r"([a-z\x{E0}-\x{F6}\x{F8}-\x{FF}])([.,])$"  # at the end of a word
 PARTS = "part int, documents long, tokens long, width int"
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins tokens across blanks.
 
-    Between blanks, equal words get equal ids, so each task keeps the ids of
-    the words it has met, up to ``most_words``, and encodes only new ones. If
-    the tokenizer lower-cases, and splits words from stops, so does the search
-    for known words; characters beyond Latin-1 and special tokens are left to it.
+    Between blanks, equal words get equal ids. Texts are split into words and
+    their distinct words numbered in bulk, so Python sees each distinct word of
+    a slice once. The ids of up to ``most_words`` words are kept from slice to
+    slice, and only new words reach the tokenizer, many at a time.
     """
 
-    def __init__(self, tokenizer: str, most_words: int = 1 << 20):
+    def __init__(self, tokenizer: str, most_words: int = 1 << 19):
         self.tokenizer, self.most_words = tokenizer, most_words
         self.folds_case = '"Lowercase"' in tokenizer
         self._model = None
@@ -61,50 +63,84 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._place: dict[str, int] = {"": 0}
-        self._ends = np.zeros(self.most_words + 1, np.int64)  # word n has the ids from the end of word n - 1
-        self._ids = np.empty(1 << 16, np.uint32)
+        self._place: dict[str, int] = {}
+        self._starts = np.zeros(1, np.int64)  # word n has the ids from starts[n] to starts[n + 1]
+        self._ids = np.empty(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
         found = self._model.encode_batch_fast(words, add_special_tokens=False)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for x in found for i in x.ids), np.uint32, lengths.sum())
-        n = len(self._place)
-        if n + len(words) > len(self._ends):
-            self._ends = np.concatenate((self._ends, np.zeros(n + len(words), np.int64)))
-        start = self._ends[n - 1]
-        self._ends[n : n + len(words)] = start + np.cumsum(lengths)
-        if start + len(ids) > len(self._ids):
-            self._ids = np.concatenate((self._ids, np.empty(len(self._ids) + len(ids), np.uint32)))
-        self._ids[start : start + len(ids)] = ids
-        self._place.update(zip(words, range(n, n + len(words))))
-
-    def encode(self, text: str) -> np.ndarray:
-        """All ids of one text."""
+        self._place.update(zip(words, range(len(self._place), len(self._place) + len(words))))
+        self._starts = np.concatenate((self._starts, self._starts[-1] + np.cumsum(lengths)))
+        self._ids = np.concatenate((self._ids, ids))
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, new ones learned."""
         if self._model is None:
             self._load()
         elif len(self._place) > self.most_words:
             self._forget()
-        if self.folds_case and "<|" not in text and _is_latin(text):
-            text = _STOP.sub(" ", text.lower())
-        words = text.replace("\n", " ").split(" ")
-        at = [*map(self._place.get, words)]
+        distinct = words.dictionary_encode()
+        texts = distinct.dictionary.to_pylist()
+        at = [*map(self._place.get, texts)]
         if None in at:
-            self._learn([*{w for w, p in zip(words, at) if p is None}])
-            at = [*map(self._place.get, words)]
-        at = np.array(at, np.int64)
-        starts = self._ends[np.maximum(at - 1, 0)]
-        lengths = self._ends[at] - starts
-        before = np.cumsum(lengths) - lengths
-        return self._ids[np.arange(lengths.sum()) + np.repeat(starts - before, lengths)]
-
-
-def _is_latin(text: str) -> bool:
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
+            self._learn([w for w, p in zip(texts, at) if p is None])
+            at = [*map(self._place.get, texts)]
+        return np.array(at, np.int64)[distinct.indices.to_numpy()]
+
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The slice's distinct words, and which of them each text holds.
+
+        Returns where the ids of each distinct word start and all their ids, the
+        number of each word of all texts end to end, and where each text begins.
+        If the tokenizer lower-cases, and splits words from stops, so does this
+        search for known words, but for characters beyond Latin-1 and special tokens.
+        """
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        parts = words.dictionary
+        if self.folds_case:
+            plain = pc.match_substring_regex(parts, _PLAIN)
+            parts = pc.if_else(plain, pc.replace_substring_regex(pc.utf8_lower(parts), _STOP, r"\1 \2"), parts)
+        parts = pc.split_pattern(parts, " ")
+        starts, ids = _gathered(self._places(parts.flatten()), self._starts, self._ids)
+        begins = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        return starts[parts.offsets.to_numpy()], ids, words.indices.to_numpy(), begins
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has."""
+        lengths = [np.zeros(0, np.int64)]
+        for part in _slices(texts):
+            starts, _, words, begins = self._words(part)
+            lengths.append(np.add.reduceat(np.diff(starts)[words], begins))
+        return np.concatenate(lengths)
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of the texts, the ids of all its texts end to end, ``end_id`` after each, and their lengths."""
+        for part in _slices(texts):
+            starts, ids, words, begins = self._words(part)
+            ends, ids = _gathered(words, starts, ids)
+            ends = np.append(ends[begins[1:]], ends[-1])
+            yield np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
+
+
+def _gathered(places: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids from ``starts[p]`` to ``starts[p + 1]`` for each place p, end to end, and where each begins and the last ends."""
+    lengths = np.diff(starts)[places]
+    ends = np.cumsum(lengths)
+    at = np.repeat(starts[places] - ends + lengths, lengths)
+    at += np.arange(len(at))
+    return np.concatenate(([0], ends)), ids[at]
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Parts of about ``SLICE_BYTES`` and at least one text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield texts[start:end]
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -115,8 +151,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def count(texts: pa.Array) -> pa.Array:
-        lengths = (len(encoder.value.encode(text.as_py() or "")) for text in texts)
-        return pa.array([n + 1 if n else 0 for n in lengths], pa.int64())
+        found = encoder.value.count(texts)
+        return pa.array(found + (found > 0), pa.int64())
 
     return docs.withColumn("tokens", F.arrow_udf(count, "long")("text"))
 
@@ -146,14 +182,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 continue
             if not files:
                 files = [SharedFile(folder, f"{x}-{part:05d}.bin", attempt) for x in ("tokens", "offsets", "documents")]
-            lengths = np.empty(batch.num_rows, np.int64)
-            for i, text in enumerate(batch["text"]):
-                ids = np.append(encoder.value.encode(text.as_py() or ""), np.uint32(end_id))
-                lengths[i] = len(ids)
+            for ids, lengths in encoder.value.encode(batch["text"], end_id):
                 files[0].write(ids.astype(kind))
-            files[1].write((tokens + np.cumsum(lengths) - lengths).astype("<i8"))
+                files[1].write((tokens + np.cumsum(lengths) - lengths).astype("<i8"))
+                tokens += int(lengths.sum())
             files[2].write(batch["doc_id"].fill_null(NO_ID).to_numpy().astype("<i8"))
-            documents, tokens = documents + len(lengths), tokens + int(lengths.sum())
+            documents += batch.num_rows
         if files:
             files[1].write(np.array([tokens], "<i8"))
             for f in files:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer
@@ -28,9 +29,13 @@ def with_topics(docs: DataFrame, topics: int = 8, seed: int = 0) -> DataFrame:
     known = counted.where("n_words > 0")
     if known.isEmpty():
         return counted.drop("word_counts").withColumn("topic", F.lit(None).cast("int"))
-    steps = [  # by rows, because the blocks of KMeans fail with fewer different texts than topics
-        IDF(inputCol="word_counts", outputCol="word_weights"),
-        Normalizer(inputCol="word_weights", outputCol="word_vector"),
-        KMeans(featuresCol="word_vector", predictionCol="topic", k=topics, seed=seed, maxIter=10, solver="row"),
-    ]
-    return Pipeline(stages=steps).fit(known).transform(counted).drop("word_counts", "word_weights", "word_vector")
+    weighted = Pipeline(stages=[IDF(inputCol="word_counts", outputCol="word_weights"), Normalizer(inputCol="word_weights", outputCol="word_vector")]).fit(known)
+    # by rows, because the blocks of KMeans fail with fewer different texts than topics
+    clustering = KMeans(featuresCol="word_vector", predictionCol="topic", k=topics, seed=seed, maxIter=10, solver="row")
+    # stored on disk here, since KMeans would keep vectors that aren't stored as objects in memory
+    vectors = weighted.transform(known).select("word_vector").persist(StorageLevel.DISK_ONLY)
+    try:
+        model = clustering.fit(vectors)
+    finally:
+        vectors.unpersist()
+    return model.transform(weighted.transform(counted)).drop("word_counts", "word_weights", "word_vector")

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import xxhash
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -74,3 +75,13 @@ def lines(docs: dict, least: int = 10) -> dict:
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def raked(tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
+    """``tokens``, scaled so that the sums along each axis follow ``targets``."""
+    table = tokens / tokens.sum()
+    for _ in range(500):
+        for axis, target in enumerate(targets):
+            sums = table.sum(tuple(a for a in range(table.ndim) if a != axis), keepdims=True)
+            table = table * np.expand_dims(target / target.sum(), [a for a in range(table.ndim) if a != axis]) / sums
+    return table

@@ -223,12 +223,33 @@ def test_rare_topics_get_a_centre(spark):
     assert sorted(t for r in found for t in r.topics) == [0, 1, 2]
 
 
+def shares(spark, targets: dict[str, dict[str, float]]) -> dict:
+    return {name: spark.createDataFrame([*values.items()], "value string, share double") for name, values in targets.items()}
+
+
+def test_raking_equals_a_plain_version(spark):
+    tokens = np.random.default_rng(1).integers(1, 900, (7, 3, 4))
+    targets = [np.arange(1.0, n + 1) for n in tokens.shape]
+    rows = spark.createDataFrame([(*map(str, i), int(tokens[i])) for i in np.ndindex(tokens.shape)], "a string, b string, c string, tokens long")
+    wanted = shares(spark, {n: {str(i): x for i, x in enumerate(t.tolist())} for n, t in zip("abc", targets)})
+    found = {tuple(map(int, r[:3])): r.weight for r in mixing.rake(rows, wanted, tolerance=1e-9).collect()}
+    expected = brute.raked(tokens, targets)
+    assert all(abs(found[i] - expected[i]) < 1e-7 for i in np.ndindex(tokens.shape))
+
+
+def test_each_of_many_sources_meets_its_target(spark):
+    rows = spark.range(100_000).selectExpr("id as doc_id", "cast(id % 5000 as string) as source", "if(id % 7 < 5, 'x', null) as lang", "1 + id % 5000 as size")
+    targets = {"source": mixing.tempered_shares(rows, "source", F.col("size"), 0.5)} | shares(spark, {"lang": {"x": 0.5, "other": 0.5}})
+    mixed = mixing.mix_to_targets(rows, targets, F.col("size"), keep=["source", "lang"])
+    drawn = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.col("tokens") * F.col("probability")).alias("n")).collect()}
+    wanted = {str(i): (20 * (1 + i)) ** 0.5 for i in range(5000)}
+    factor = sum(drawn.values()) / sum(wanted.values())
+    assert len(drawn) == 5000 and all(abs(drawn[s] / (wanted[s] * factor) - 1) < 0.01 for s in wanted)
+
+
 def test_mixture_meets_its_targets(spark, none):
-    table = np.array([[70.0, 10.0], [10.0, 10.0]])
-    raked = mixing.rake(table, [np.array([0.5, 0.5]), np.array([0.6, 0.4])])
-    assert np.allclose(raked.sum(1), 0.5) and np.allclose(raked.sum(0), [0.6, 0.4])
     rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 10 < 8, 'big', 'small') as source", "if(id % 3 = 0, null, 'x') as lang")
-    targets = {"source": {"big": 0.5, "small": 0.5}, "lang": {"x": 0.5, "other": 0.5}}
+    targets = shares(spark, {"source": {"big": 0.5, "small": 0.5}, "lang": {"x": 0.5, "other": 0.5}})
     mixed = mixing.mix_to_targets(rows, targets, F.lit(3), keep=["source", "lang"]).where("selected")
     total = mixed.count()
     assert abs(mixed.where("source = 'big'").count() / total - 0.5) < 0.03
@@ -255,8 +276,9 @@ def test_rare_sources_do_not_shrink_the_mixture(spark):
     assert drawn["rare"] == (2, 1.0)
     assert abs(sum(n for n, _ in drawn.values()) / 20_000 - 0.6) < 0.02
     assert abs(drawn["big"][0] / drawn["small"][0] - 2**0.5) < 0.1
-    assert np.allclose(mixing.fill_budget(np.array([1.0, 9.0, 90.0]), np.array([50.0, 2.0, 1.0]), 55.0), [1.0, 1.0, 0.5])
-    assert mixing.fill_budget(np.array([5.0, 5.0]), np.array([1.0, 0.0]), 9.0).tolist() == [1.0, 0.0]
+    cells = spark.createDataFrame([(1, 50.0), (9, 18.0), (90, 90.0)], "tokens long, weight double")
+    assert sorted(r.probability for r in mixing.fill_budget(cells, 55.0).collect()) == [0.5, 1.0, 1.0]
+    assert {r.probability for r in mixing.fill_budget(cells, 101.0).collect()} == {1.0}
 
 
 @pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="TOKENIZER_DIR names the folder of tokenizer files")
