@@ -7,15 +7,16 @@ dependence between the attributes that the corpus has. Each document is then
 drawn with the probability that its combination's weight and the budget of
 tokens ask for.
 
-Counts, targets and weights are tables, and each scaling is a grouped sum and a
-join. An attribute may have as many values as it likes, such as one for each
-web site.
+Counts and targets are tables with a row for each value, so an attribute may
+have many values, such as one for each web site.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,31 +40,36 @@ def tempered_shares(docs: DataFrame, attribute: str, tokens: Column, exponent: f
     return sizes.select("value", F.pow("tokens", F.lit(exponent)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-6, most_rounds: int = 100) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-9, most_rounds: int = 1000) -> DataFrame:
     """``cells`` (a column for each attribute, tokens) with ``weight``, whose sums follow ``targets``.
 
     Every attribute's sums are in proportion to the shares of its values, within
     ``tolerance`` of the total. Values without tokens can't be filled; their
     share goes to the rest in proportion. Cells of values without a share are
     left out. If the missing cells let no weights meet all targets, the result
-    is the last round's, which meets those of the last attribute.
+    is the last round's, which meets those of the last attribute. The scaling
+    runs on the driver over one number for each combination that occurs.
     """
     for name, shares in targets.items():
         cells = cells.join(shares.where("share > 0").select(F.col("value").alias(name), F.col("share").alias(f"{name} share")), name)
-    cells = staged(cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double")), "mixture_cells")
-    totals = {n: cells.groupBy(n).agg(F.first(f"{n} share").alias("s")).agg(F.sum("s")).first()[0] or 1.0 for n in targets}
+    table = cells.where("tokens > 0").toArrow()
+    axes = []
+    for name in targets:
+        place = table[name].combine_chunks().dictionary_encode().indices.to_numpy()
+        share = np.zeros(place.max(initial=-1) + 1)
+        share[place] = table[f"{name} share"].to_numpy()
+        axes.append((place, share / max(share.sum(), 1e-300)))
+    weight = table["tokens"].to_numpy().astype(float)
     for _ in range(most_rounds):
-        scaled, misses = cells, []
-        for name, total in totals.items():
-            sums = scaled.groupBy(name).agg(F.sum("weight").alias(f"{name} sum"))
-            share = F.col(f"{name} share") / total
-            misses.append(F.abs(F.col(f"{name} sum") - share))
-            scaled = scaled.join(sums, name).withColumn("weight", F.col("weight") * share / F.col(f"{name} sum"))
-        cells = staged(scaled.select(*cells.columns[: len(targets)], "tokens", *[f"{n} share" for n in targets], "weight", F.greatest(*misses, F.lit(0.0)).alias("miss")), "mixture_cells")
-        if (cells.agg(F.max("miss")).first()[0] or 0.0) < tolerance:
+        worst = 0.0
+        for place, share in axes:
+            sums = np.bincount(place, weight, len(share))
+            worst = max(worst, float(np.abs(sums - share).max(initial=0)))
+            weight = weight * (share / sums)[place]
+        if worst < tolerance:
             break
-        cells = cells.drop("miss")
-    return cells.select(*targets, "tokens", "weight")
+    raked = table.select([*targets, "tokens"]).append_column("weight", pa.array(weight))
+    return cells.sparkSession.createDataFrame(raked)
 
 
 def fill_budget(cells: DataFrame, budget: float | None) -> DataFrame:
