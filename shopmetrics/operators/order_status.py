@@ -46,15 +46,14 @@ def split_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(orders that merge, order rows set aside).
 
     Exact copies count once. An order_id held by several differing rows is
-    ambiguous and set aside whole rather than merged.
+    ambiguous and set aside whole rather than merged. Rows of an id are all equal
+    if its least and greatest row are, so one pass finds the clean orders.
     """
-    rows = orders.select(*ORDER_COLUMNS)
-    repeated = rows.groupBy("order_id").count().filter(F.col("count") > 1).select("order_id")
-    versions = rows.join(repeated, "order_id", "left_semi").distinct()
-    differing = versions.groupBy("order_id").count().filter(F.col("count") > 1).select("order_id")
-    once = rows.join(repeated, "order_id", "left_anti")
-    clean = once.unionByName(versions.join(differing, "order_id", "left_anti"))
-    return clean, versions.join(differing, "order_id", "left_semi")
+    row = F.struct(*ORDER_COLUMNS)
+    ends = orders.groupBy("order_id").agg(F.min(row).alias("least"), F.max(row).alias("most"))
+    clean = ends.filter(F.col("least") == F.col("most")).select("least.*")
+    differing = ends.filter(F.col("least") != F.col("most")).select("order_id")
+    return clean, orders.select(*ORDER_COLUMNS).join(differing, "order_id", "left_semi").distinct()
 
 
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from decimal import Decimal
 from shopmetrics.plans import channels as ch
 from shopmetrics.plans import enrich as en
 from shopmetrics.plans import experiments as ex
+from shopmetrics.plans import funnel as fu
 from shopmetrics.plans import quality as qu
 from shopmetrics.sources.schema import RAW_SCHEMAS
 
-from tests.fixtures import _frame
+from tests.fixtures import _frame, edge_tables
 
 DAY = dt.date(2026, 3, 2)
 
@@ -125,3 +126,23 @@ def test_order_revenue_reads_only_its_columns(spark, sf001):
 
     plan = channel_revenue(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "order_id" in plan and "order_status" not in plan and "order_timestamp" not in plan
+
+
+def test_funnels_of_restricted_states(spark):
+    t = edge_tables(spark)
+    events, users, products = t["shop_events"], t["shop_users"], t["shop_products"]
+    assert rows(fu.funnel_by_restriction(events, users, products)) == [(False, 2, 1, 0, 0, 0, 2), (True, 4, 3, 2, 1, 1, 2)]
+    assert rows(fu.fit_stage_rates(events, products, users)) == [
+        ("accessory", False, 0, 0, 0, 1, None, None, None),
+        ("accessory", True, 1, 0, 0, 0, 0.0, None, None),
+        ("ammo", False, 2, 1, 0, 1, 0.5, 0.0, 1.0),
+        ("ammo", True, 1, 1, 0, 1, 1.0, 0.0, 1.0),
+        ("handgun", True, 2, 2, 1, 1, 1.0, 0.5, 0.5),
+    ]
+
+
+def test_repeated_orders_are_found_in_one_scan(spark, sf001):
+    from shopmetrics.jobs.channels import net_channel_revenue
+
+    plan = net_channel_revenue(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [order_id") == 2  # the orders and their changes, once each
