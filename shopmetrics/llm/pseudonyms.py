@@ -9,6 +9,7 @@ ones never meet, and whoever holds the key can undo the mapping.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
@@ -102,27 +103,32 @@ def _valid_social(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
+def _shape(day: date) -> tuple[bool, bool, bool]:
+    """What a written date shows of its day and month: their digits, and whether the day can be told from a month."""
+    return day.day > 9, day.day > 12, day.month > 9
+
+
+@lru_cache
+def _days_like(shape: tuple[bool, bool, bool]) -> list[date]:
+    """All days of a shape, in order."""
+    return [day for n in range(FIRST_DAY, LAST_DAY + 1) if _shape(day := date.fromordinal(n)) == shape]
+
+
 def _new_date(text: str, key: bytes, undo: bool) -> str | None:
-    a, b, c = re.findall(r"\d+", text)
-    order = (a, b, c) if len(a) == 4 else (c, b, a) if int(b) <= 12 else (c, a, b)
+    """Another day of the same shape, so that all formats of one day agree and keep their length."""
+    parts = re.findall(r"\d+", text)
+    year, month, day = order = (0, 1, 2) if len(parts[0]) == 4 else (2, 1, 0) if int(parts[1]) <= 12 else (2, 0, 1)
     try:
-        day = date(*map(int, order)).toordinal()
+        old = date(*(int(parts[i]) for i in order))
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if not FIRST_DAY <= old.toordinal() <= LAST_DAY:
         return None
-    size = LAST_DAY - FIRST_DAY + 1
-    while True:  # a date with the day last must still read so
-        day = permute(day - FIRST_DAY, size, key, "date", undo) + FIRST_DAY
-        new = date.fromordinal(day)
-        if order == (c, a, b) and new.day <= 12:
-            continue
-        break
-    if len(a) == 4:
-        return new.isoformat()
-    first, second = (new.day, new.month) if order == (c, b, a) else (new.month, new.day)
-    mark = "/" if "/" in text else "."
-    return f"{first:02d}{mark}{second:02d}{mark}{new.year}"
+    alike = _days_like(_shape(old))
+    new = alike[permute(bisect_left(alike, old), len(alike), key, f"date{_shape(old)}", undo)]
+    for place, number in ((year, new.year), (month, new.month), (day, new.day)):
+        parts[place] = f"{number:0{len(parts[place])}d}"
+    return _replaced(text, "".join(parts))
 
 
 def _replaced(text: str, new: str) -> str:
@@ -216,7 +222,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     Handles payment cards, bank accounts, social security and North American
     phone numbers, IPv4 addresses, dates from 1900 to 2099 and the local part of
-    e-mail addresses. Values that break the rules of their kind stay. Returns
+    e-mail addresses. ``3/4/1980`` is read with the day first. Values that break the rules of their kind stay. Returns
     doc_id, text and n_replaced for each input row; a NULL text stays NULL.
     """
 

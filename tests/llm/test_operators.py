@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from datetime import date
 
 import numpy as np
 import pytest
@@ -156,6 +157,23 @@ def test_pseudonyms_keep_format_and_link():
     assert sorted(pseudonyms.permute(i, 1000, key, "n") for i in range(1000)) == [*range(1000)]
 
 
+def test_dates_agree_in_all_formats_and_keep_their_length():
+    key, seen = b"a key for tests", set()
+    for n in range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()):
+        d = date.fromordinal(n)
+        new = date.fromisoformat(pseudonyms.pseudonym("date", d.isoformat(), key))
+        seen.add(new)
+        if n % 20 and d.year != 1980:
+            continue
+        formats = ["{0.day:02d}/{0.month:02d}/{0.year}", "{0.day}.{0.month}.{0.year}", "{0.day}/{0.month:02d}/{0.year}"]
+        formats += ["{0.month:02d}/{0.day:02d}/{0.year}", "{0.month}/{0.day}/{0.year}"] if d.day > 12 else []
+        for written in formats:
+            old, changed = written.format(d), written.format(new)
+            assert pseudonyms.pseudonym("date", old, key) == changed and len(old) == len(changed)
+            assert pseudonyms.pseudonym("date", changed, key, undo=True) == old
+    assert len(seen) == 73_049
+
+
 def test_pseudonyms_of_values_beside_digits_and_capitals():
     key = b"a key for tests"  # this and all values are made up for the test
     card, account, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "212 555 0147"
