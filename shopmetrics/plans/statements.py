@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 _PACKAGES = tuple(
-    f"shopmetrics.plans.{area}" for area in ("experiments", "outcomes", "funnel", "journeys", "channels", "quality", "enrich", "sales", "tables")
+    f"shopmetrics.plans.{area}" for area in ("experiments", "outcomes", "funnel", "journeys", "channels", "quality", "enrich", "sales", "customers", "planning", "tables")
 ) + ("shopmetrics.streaming",)
 
 
