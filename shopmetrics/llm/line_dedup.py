@@ -4,7 +4,8 @@ The index is a set of sorted runs. A batch of documents is joined with every
 run to find the lines that are new, and these become a run of the lowest level.
 When a level has ``RUNS_PER_LEVEL`` runs, they are merged into one of the next,
 so an index of n batches has about log(n) runs and each hash is rewritten as
-often. Runs are bucketed by hash: a join reads them where they lie.
+often. Runs are bucketed by hash: a join reads them where they lie. A saved
+index can be opened by a later session, for the next delivery of documents.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from shopmetrics.session import run_dir
 RUNS_PER_LEVEL = 4
 LEAST_LENGTH = 10
 KEY = ["hash", "check"]
+SAVED = "version int, buckets int, level int, run string"
 
 
 def _keyed_lines(docs: DataFrame) -> DataFrame:
@@ -34,13 +36,38 @@ def _keyed_lines(docs: DataFrame) -> DataFrame:
 
 
 class LineIndex:
-    """Hashes of all lines seen so far, as levelled sorted runs in a shared folder."""
+    """Hashes of all lines seen so far, as levelled sorted runs in a shared folder.
+
+    A new index is empty. :meth:`save` records which runs belong to it, and
+    :meth:`open` finds them again. Save after the results of a batch are
+    stored: if a job stops before, the batch can simply be given again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.folder = folder or run_dir(spark, "line_index")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
+        self.version = 0
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> LineIndex:
+        """The index last saved in ``folder``."""
+        saved = spark.read.schema(SAVED).parquet(f"{folder}/saved")
+        last = saved.join(F.broadcast(saved.agg(F.max("version").alias("version"))), "version").orderBy("level", "run").collect()
+        index = cls(spark, folder, last[0].buckets)
+        index.version = last[0].version
+        index.levels = [[r.run for r in last if r.level == level] for level in range(last[-1].level + 1)]
+        for r in last:
+            bucketed = f"CLUSTERED BY (hash, `check`) SORTED BY (hash, `check`) INTO {r.buckets} BUCKETS"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {r.run} (hash BIGINT, `check` BIGINT) USING parquet {bucketed} LOCATION '{folder}/{r.run}'")
+        return index
+
+    def save(self) -> None:
+        """Record the runs of this index, one row each; there are about as many as the logarithm of the batches."""
+        self.version += 1
+        rows = [(self.version, self.buckets, level, run) for level, runs in enumerate(self.levels) for run in runs]
+        self.spark.createDataFrame(rows, SAVED).coalesce(1).write.mode("append").parquet(f"{self.folder}/saved")
 
     def runs(self) -> list[DataFrame]:
         return [self.spark.table(name) for level in self.levels for name in level]

@@ -94,6 +94,23 @@ def test_lines_over_several_batches(spark, docs, none):
     assert line_dedup.dedup_lines(line_dedup.in_batches(none, 3), line_dedup.LineIndex(spark)).count() == 0
 
 
+def test_a_saved_line_index_takes_later_deliveries(spark, docs):
+    first, second, third = (docs.where(f"doc_id >= {low} and doc_id < {high}") for low, high in ((0, 20), (20, 45), (45, 99)))
+    index = line_dedup.LineIndex(spark)
+    left = by_id(line_dedup.dedup_lines([first, second], index))
+    index.save()
+    line_dedup.dedup_batch(third, index)  # stopped before its result was stored and the index saved
+    later = spark.newSession()
+    for run in (run for runs in index.levels for run in runs):
+        later.sql(f"DROP TABLE {run}")  # another cluster has no record of the tables; their files stay
+    reopened = line_dedup.LineIndex.open(later, index.folder)
+    parts = later.createDataFrame(third.collect(), docs.schema)
+    left |= by_id(line_dedup.dedup_batch(parts, reopened))
+    assert left == brute.lines(corpus()[0])
+    reopened.save()
+    assert line_dedup.LineIndex.open(later, index.folder).levels == [sorted(runs) for runs in reopened.levels]
+
+
 def test_repeated_passages(docs, none):
     texts = {i: (t or "").encode() for i, t in corpus()[0].items()}
     starts: dict[bytes, int] = {}
