@@ -16,7 +16,7 @@ per-channel tables are tiny, so ranking them in one task is safe.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -303,41 +303,47 @@ def cohort_retention(users: DataFrame, sessions: DataFrame, weeks: int = 12) ->
     session log, from its first to its last day, covers all of it. Every cohort
     has a row for each week 0 to ``weeks``: observed_users, those of them who
     came, and their share, which is NULL where nobody was observed.
+
+    Each user stays one row, with a column for each week, until the cohorts
+    are counted.
     """
-    visits = (
-        sessions.filter(F.col("user_id").isNotNull())
-        .select("user_id", F.to_date("session_start").alias("day"))
-        .distinct()
-    )
     first, last = sessions.agg(F.to_date(F.min("session_start")), F.to_date(F.max("session_start"))).first()
+    days = sessions.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(F.to_date("session_start")).alias("days"))
     members = (
         users.filter(F.col("signup_date").isNotNull() & F.col("user_id").isNotNull())
         .select("user_id", "acquisition_channel", "signup_date")
         .distinct()
-        .withColumn("signup_month", F.trunc("signup_date", "month"))
+        .join(days, "user_id", "left")
     )
-    begins = F.date_add("signup_date", F.col("week") * 7)
-    covered = F.coalesce((begins >= F.lit(first)) & (F.date_add(begins, 6) <= F.lit(last)), F.lit(False))
-    cohort = ["acquisition_channel", "signup_month", "week"]
-    observed = (
-        members.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy(*cohort)
-        .agg(
-            F.count_distinct("user_id").alias("cohort_users"),
-            F.count_distinct(F.when(covered, F.col("user_id"))).alias("observed_users"),
+
+    def between(begin: Column, end: Column) -> Callable[[Column], Column]:
+        return lambda day: day.between(begin, end)
+
+    of_user, of_cohort, rows = [], [], []
+    for week in range(weeks + 1):
+        begin, end = F.date_add("signup_date", 7 * week), F.date_add("signup_date", 7 * week + 6)
+        covered = F.coalesce((begin >= F.lit(first)) & (end <= F.lit(last)), F.lit(False))
+        came = covered & F.exists("days", between(begin, end))
+        for name, met in ((f"observed_{week}", covered), (f"active_{week}", came)):
+            of_user.append(F.bool_or(met).alias(name))
+            of_cohort.append(F.count_if(F.col(name)).alias(name))
+        rows.append(
+            F.struct(F.lit(week).alias("week"), F.col(f"observed_{week}").alias("observed_users"), F.col(f"active_{week}").alias("active_users"))
         )
+    cohorts = (
+        members.groupBy("user_id", "acquisition_channel", F.trunc("signup_date", "month").alias("signup_month"))
+        .agg(*of_user)
+        .groupBy("acquisition_channel", "signup_month")
+        .agg(F.count("*").alias("cohort_users"), *of_cohort)
     )
-    active = (
-        members.join(visits, "user_id")
-        .withColumn("week", F.floor(F.datediff("day", "signup_date") / 7).cast("int"))
-        .filter(F.col("week").between(0, weeks) & covered)
-        .groupBy(*[F.col(c).alias(f"active_{c}") for c in cohort])
-        .agg(F.count_distinct("user_id").alias("came"))
-    )
-    same = [F.col(c).eqNullSafe(F.col(f"active_{c}")) for c in cohort]
-    came = F.coalesce("came", F.lit(0)).cast("bigint")
-    return observed.join(active, same, "left").select(
-        *cohort, "cohort_users", "observed_users", came.alias("active_users"), safe_ratio(came, "observed_users").alias("retention")
+    return cohorts.select("acquisition_channel", "signup_month", "cohort_users", F.inline(F.array(*rows))).select(
+        "acquisition_channel",
+        "signup_month",
+        "week",
+        "cohort_users",
+        "observed_users",
+        "active_users",
+        safe_ratio("active_users", "observed_users").alias("retention"),
     )
 
 
