@@ -1,20 +1,21 @@
 """Streams that watch for what doesn't happen: carts without a purchase, purchases without an order.
 
 Rows count however late they arrive, so what was reported may have to be taken
-back. Each query therefore keeps a small state for every key and, whenever rows
-of a key arrive, reports anew all that is missing there, or that nothing is.
-Reports are stored by batch; the newest of each key is valid. A replayed batch
-replaces its own reports, and a batch costs as much as the keys it touches, not
-as the table. The state of a key has no end, because late rows have none.
+back. Each batch therefore stores the little that must be remembered of its
+rows, and judges anew all sessions that it touches, from what all batches
+stored of them. Reports are stored by batch; the newest of each key is valid. A
+replayed batch replaces its own rows and reports. What is remembered has no
+end, because late rows have none; it lies on disk, and a batch skips files whose
+session ids are all below or above its own.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,7 +26,7 @@ MINUTE = 60_000_000  # microseconds
 PAUSE = 30 * MINUTE  # between two visits of a session
 ORDER_WITHIN = 60 * MINUTE  # of the purchase, before or after
 
-_CARTS = "session_id long, visit_start long, last_event_at long, products array<long>"
+_CARTS = "session_id long, visit_start long, last_event_at long, products array<long>, missing boolean"
 _MISSING = "place string, event_id long, session_id string, user_id string, product_id string, at long"
 
 
@@ -37,42 +38,68 @@ def _timestamp(microseconds: str) -> Column:
     return F.timestamp_add("MICROSECOND", microseconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def _report(found: DataFrame, reports: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _span(at: str, length: int) -> Column:
+    """Start of the span of ``length`` microseconds that ``at`` lies in."""
+    return F.col(at) - F.pmod(at, F.lit(length))
+
+
+def _report(
+    rows: DataFrame, remember: Callable[[DataFrame], DataFrame], judge: Callable[[DataFrame], DataFrame], reports: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Write for each batch of ``rows`` what ``judge`` finds in all that ``remember`` kept of its sessions.
+
+    ``judge`` marks what is ``missing``. What isn't is written too, to take back
+    earlier reports, but for the first batch, which has none before it.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
+        kept = remember(batch)
+        kept.write.mode("overwrite").parquet(f"{reports}/rows/batch_id={batch_id}")
+        stored = batch.sparkSession.read.schema(f"{kept.schema.toDDL()}, batch_id long").parquet(f"{reports}/rows")
+        new = stored.where(F.col("batch_id") == batch_id)
+        if batch_id == 0:
+            found = judge(new).where("missing")
+        else:
+            least, most = new.agg(F.min("session_id"), F.max("session_id")).first()
+            known = stored.where((F.col("batch_id") < batch_id) & F.col("session_id").between(least, most))
+            found = judge(new.unionByName(known.join(new.select("session_id").distinct(), "session_id", "left_semi")))
+        found.write.mode("overwrite").parquet(f"{reports}/found/batch_id={batch_id}")
 
-    return run_stream(found.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return run_stream(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def _valid(spark: SparkSession, reports: str, schema: str, key: str) -> DataFrame:
-    """The newest report of each key."""
-    stored = spark.read.schema(f"{schema}, batch_id long").parquet(reports)
+    """What is missing by the newest report of each key."""
+    stored = spark.read.schema(f"{schema}, batch_id long").parquet(f"{reports}/found")
     newest = stored.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(newest, [key, "batch_id"])
-
+    return stored.where("missing").join(newest, [key, "batch_id"])
 
-def join_visits(visits: list[list]) -> list[list]:
-    """Visits of one session, each [start, last event, bought, carted, products], joined where less than ``PAUSE`` lies between."""
-    joined: list[list] = []
-    for visit in sorted(visits, key=lambda v: v[0]):
-        if joined and visit[0] - joined[-1][1] < PAUSE:
-            before = joined[-1]
-            joined[-1] = [before[0], max(before[1], visit[1]), before[2] or visit[2], before[3] or visit[3], sorted({*before[4], *visit[4]})]
-        else:
-            joined.append(visit)
-    return joined
 
+def _parts_of_visits(events: DataFrame) -> DataFrame:
+    """A row for each session, half hour and product put in the cart.
 
-def _visits_in(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per session and visit among the rows at hand, so that a busy session is shuffled as a few rows."""
-    for rows in frames:
-        rows = rows.sort_values(["session_id", "at"])
-        new = (rows["session_id"].diff() != 0) | (rows["at"].diff() >= PAUSE)
-        grouped = rows.assign(visit=new.cumsum(), carted=rows["event_type"] == "add_to_cart", bought=rows["event_type"] == "purchase").groupby("visit")
-        visits = grouped.agg(session_id=("session_id", "first"), start=("at", "first"), last=("at", "last"), bought=("bought", "any"), carted=("carted", "any"))
-        in_cart = rows.assign(visit=new.cumsum())[(rows["event_type"] == "add_to_cart") & rows["product_id"].notna()]
-        products = in_cart.groupby("visit")["product_id"].agg(lambda p: ",".join(sorted(set(p))))
-        yield visits.assign(products=products.reindex(visits.index, fill_value=""))
+    Events of one half hour are always of one visit, so even a very busy session
+    comes down to a few rows before it is put together.
+    """
+    carted, bought = (F.col("event_type").eqNullSafe(kind) for kind in ("add_to_cart", "purchase"))
+    rows = events.select("session_id", "at", carted.alias("carted"), bought.alias("bought"), F.when(carted, F.col("product_id")).alias("product_id"))
+    parts = rows.groupBy("session_id", _span("at", PAUSE).alias("half_hour"), "product_id").agg(
+        F.min("at").alias("start"), F.max("at").alias("last"), F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought")
+    )
+    return parts.drop("half_hour")
+
+
+def _visits(parts: DataFrame) -> DataFrame:
+    """Visits of each session, ``missing`` a purchase if they have a cart and no purchase."""
+    in_order = Window.partitionBy("session_id").orderBy("start")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = parts.withColumn("begins", F.when(F.coalesce(F.col("start") - before >= PAUSE, F.lit(True)), F.col("start")))
+    visits = begins.withColumn("visit_start", F.max("begins").over(in_order)).groupBy("session_id", "visit_start")
+    return visits.agg(
+        F.max("last").alias("last_event_at"),
+        F.array_sort(F.collect_set("product_id")).alias("products"),
+        (F.bool_or("carted") & ~F.bool_or("bought")).alias("missing"),
+    )
 
 
 def cart_reminders(events: DataFrame, reports: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -82,34 +109,31 @@ def cart_reminders(events: DataFrame, reports: str, checkpoint: str, available_n
     between them. Late events may extend, join or clear visits already reported.
     Read the result with :func:`read_cart_reminders`.
     """
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        visits = json.loads(state.get[0]) if state.exists else []
-        for rows in frames:
-            products = [[int(p) for p in x.split(",") if p] for x in rows["products"]]
-            new = zip(rows["start"].tolist(), rows["last"].tolist(), rows["bought"].tolist(), rows["carted"].tolist(), products)
-            visits = join_visits([*visits, *map(list, new)])
-        state.update((json.dumps(visits),))
-        left = [(start, last, products) for start, last, bought, carted, products in visits if carted and not bought]
-        yield pd.DataFrame([(key[0], *v) for v in left or [(None, None, None)]], columns=["session_id", "visit_start", "last_event_at", "products"]).astype(
-            {"visit_start": "Int64", "last_event_at": "Int64"}
-        )
-
-    rows = events.filter(F.col("session_id").isNotNull()).select(
-        "session_id", _microseconds("event_timestamp").alias("at"), "event_type", F.col("product_id").cast("string").alias("product_id")
-    )
-    visits = rows.mapInPandas(_visits_in, "session_id long, start long, last long, bought boolean, carted boolean, products string")
-    found = visits.groupBy("session_id").applyInPandasWithState(update, _CARTS, "visits string", "update", GroupStateTimeout.NoTimeout)
-    return _report(found, reports, checkpoint, available_now)
+    rows = events.filter(F.col("session_id").isNotNull()).select("session_id", _microseconds("event_timestamp").alias("at"), "event_type", "product_id")
+    return _report(rows, _parts_of_visits, _visits, reports, checkpoint, available_now)
 
 
 def read_cart_reminders(spark: SparkSession, reports: str) -> DataFrame:
     """Carts left alone as of the last batch; a reminder may go out once ``due_at`` has passed."""
-    left = _valid(spark, reports, _CARTS, "session_id").filter(F.col("visit_start").isNotNull())
+    left = _valid(spark, reports, _CARTS, "session_id")
     last = _timestamp("last_event_at")
     return left.select("session_id", _timestamp("visit_start").alias("visit_start"), last.alias("last_event_at"), (last + F.expr("interval 30 minutes")).alias("due_at"), "products")
 
 
+def _store_reports(found: DataFrame, reports: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
+
+    return run_stream(found.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def _newest_reports(spark: SparkSession, reports: str, schema: str, key: str) -> DataFrame:
+    """The newest report of each key."""
+    stored = spark.read.schema(f"{schema}, batch_id long").parquet(reports)
+    newest = stored.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, [key, "batch_id"])
+
+
 def missing_orders(events: DataFrame, orders: DataFrame, reports: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Report purchases without an order of their session within an hour before or after, while both stream in.
 
@@ -148,11 +172,11 @@ def missing_orders(events: DataFrame, orders: DataFrame, reports: str, checkpoin
             yield found.assign(place=key[0])[["place", *columns]]
 
     found = rows.groupBy("place").applyInPandasWithState(update, _MISSING, "rows string", "update", GroupStateTimeout.NoTimeout)
-    return _report(found, reports, checkpoint, available_now)
+    return _store_reports(found, reports, checkpoint, available_now)
 
 
 def read_missing_orders(spark: SparkSession, reports: str) -> DataFrame:
     """Purchases without an order as of the last batch."""
-    missing = _valid(spark, reports, _MISSING, "place").filter(F.col("event_id").isNotNull())
+    missing = _newest_reports(spark, reports, _MISSING, "place").filter(F.col("event_id").isNotNull())
     ids = [F.col(c).cast("long").alias(c) for c in ("session_id", "user_id", "product_id")]
     return missing.select("event_id", *ids, _timestamp("at").alias("event_timestamp"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +35,13 @@ def test_late_rows_correct_earlier_reports(spark, sf001):
         rows = getattr(jobs, name)(spark, raw, f"{out}/{name}")
         assert_same_rows(rows, sf001, statement(name))
     assert seen[0] != seen[1] != seen[2]
+
+
+def test_many_sessions_take_little_time(spark):
+    """300,000 made-up sessions of one event each: the cost lies in the rows, not in the number of sessions."""
+    raw = run_dir(spark, "many_sessions")
+    events = "id as event_id, id as session_id, id as user_id, 'add_to_cart' as event_type, id % 9 as product_id, timestamp_ntz '2026-03-01' as event_timestamp"
+    spark.range(300_000).selectExpr(*events.split(", ")).write.parquet(f"{raw}/shop_events.parquet")
+    start = time.monotonic()
+    assert jobs.stream_cart_reminders(spark, raw).count() == 300_000
+    assert time.monotonic() - start < 60
