@@ -11,14 +11,11 @@ session ids are all below or above its own.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopmetrics.streaming import run_stream
 
@@ -27,7 +24,7 @@ PAUSE = 30 * MINUTE  # between two visits of a session
 ORDER_WITHIN = 60 * MINUTE  # of the purchase, before or after
 
 _CARTS = "session_id long, visit_start long, last_event_at long, products array<long>, missing boolean"
-_MISSING = "place string, event_id long, session_id string, user_id string, product_id string, at long"
+_MISSING = "event_id long, session_id long, user_id long, product_id long, at long, missing boolean"
 
 
 def _microseconds(at: str) -> Column:
@@ -120,63 +117,38 @@ def read_cart_reminders(spark: SparkSession, reports: str) -> DataFrame:
     return left.select("session_id", _timestamp("visit_start").alias("visit_start"), last.alias("last_event_at"), (last + F.expr("interval 30 minutes")).alias("due_at"), "products")
 
 
-def _store_reports(found: DataFrame, reports: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
-
-    return run_stream(found.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+def _judged_purchases(rows: DataFrame) -> DataFrame:
+    """Purchases among ``rows``, ``missing`` an order if none of their session is near.
 
-
-def _newest_reports(spark: SparkSession, reports: str, schema: str, key: str) -> DataFrame:
-    """The newest report of each key."""
-    stored = spark.read.schema(f"{schema}, batch_id long").parquet(reports)
-    newest = stored.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(newest, [key, "batch_id"])
+    Any order in the hour of the purchase is near. Of the hour before only the
+    last order can decide, and of the hour after only the first, so each session
+    and hour needs no more than these two.
+    """
+    rows = rows.withColumn("hour", _span("at", ORDER_WITHIN))
+    purchases = rows.where("event_id is not null").dropDuplicates(["event_id"])
+    orders = rows.where("event_id is null").groupBy("session_id", "hour").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    beside = orders.select("session_id", "first", "last", F.col("hour").alias("own"), F.explode(F.array(*[F.col("hour") + x for x in (-ORDER_WITHIN, F.lit(0), ORDER_WITHIN)])).alias("hour"))
+    near = beside.groupBy("session_id", "hour").agg(
+        F.max(F.when(F.col("own") <= F.col("hour"), F.col("last"))).alias("before"), F.min(F.when(F.col("own") >= F.col("hour"), F.col("first"))).alias("after")
+    )
+    ordered = (F.col("at") - F.col("before") <= ORDER_WITHIN) | (F.col("after") - F.col("at") <= ORDER_WITHIN)
+    found = purchases.join(near, ["session_id", "hour"], "left")
+    return found.select("event_id", "session_id", "user_id", "product_id", "at", (~F.coalesce(ordered, F.lit(False))).alias("missing"))
 
 
 def missing_orders(events: DataFrame, orders: DataFrame, reports: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Report purchases without an order of their session within an hour before or after, while both stream in.
 
-    Purchases are kept by session and hour, and each order is looked for from
-    its own hour and both beside it, so even a very busy session is spread over
-    many small states. Purchases without a session stand alone and are always
-    missing. Read the result with :func:`read_missing_orders`.
+    Purchases without a session are always missing. Read the result with
+    :func:`read_missing_orders`.
     """
-    hour = F.floor(F.col("at") / ORDER_WITHIN)
-    session = F.col("session_id").cast("string")
-    purchases = events.filter(F.col("event_type") == "purchase").select(
-        F.col("event_id").cast("string").alias("event_id"),
-        session.alias("session_id"),
-        F.col("user_id").cast("string").alias("user_id"),
-        F.col("product_id").cast("string").alias("product_id"),
-        _microseconds("event_timestamp").alias("at"),
-    )
-    alone = F.concat(F.lit("event "), "event_id")
-    purchases = purchases.withColumn("place", F.when(F.col("session_id").isNull(), alone).otherwise(F.concat_ws(" ", "session_id", hour)))
-    placed = orders.filter(F.col("session_id").isNotNull()).select(session.alias("session_id"), _microseconds("order_timestamp").alias("at"))
-    near = placed.select("*", F.explode(F.array(hour - 1, hour, hour + 1)).alias("hour"))
-    rows = purchases.unionByName(near.select(F.concat_ws(" ", "session_id", "hour").alias("place"), "at"), allowMissingColumns=True)
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bought, ordered = json.loads(state.get[0]) if state.exists else ({}, [])
-        for rows in frames:
-            is_order = rows["event_id"].isna()
-            ordered = sorted({*ordered, *rows["at"][is_order].tolist()})
-            purchases = rows.loc[~is_order, ["event_id", "session_id", "user_id", "product_id", "at"]].astype(object)
-            bought |= {r[0]: r[1:] for r in purchases.where(purchases.notna(), None).itertuples(index=False, name=None)}
-        state.update((json.dumps((bought, ordered)),))
-        if bought:
-            missing = [(int(e), *row) for e, row in bought.items() if not any(abs(row[-1] - at) <= ORDER_WITHIN for at in ordered)]
-            columns = ["event_id", "session_id", "user_id", "product_id", "at"]
-            found = pd.DataFrame(missing or [(None,) * 5], columns=columns).astype({"event_id": "Int64", "at": "Int64"})
-            yield found.assign(place=key[0])[["place", *columns]]
-
-    found = rows.groupBy("place").applyInPandasWithState(update, _MISSING, "rows string", "update", GroupStateTimeout.NoTimeout)
-    return _store_reports(found, reports, checkpoint, available_now)
+    purchases = events.filter(F.col("event_type") == "purchase").select("event_id", "session_id", "user_id", "product_id", _microseconds("event_timestamp").alias("at"))
+    placed = orders.filter(F.col("session_id").isNotNull()).select("session_id", _microseconds("order_timestamp").alias("at"))
+    rows = purchases.unionByName(placed, allowMissingColumns=True)
+    return _report(rows, DataFrame.distinct, _judged_purchases, reports, checkpoint, available_now)
 
 
 def read_missing_orders(spark: SparkSession, reports: str) -> DataFrame:
     """Purchases without an order as of the last batch."""
-    missing = _newest_reports(spark, reports, _MISSING, "place").filter(F.col("event_id").isNotNull())
-    ids = [F.col(c).cast("long").alias(c) for c in ("session_id", "user_id", "product_id")]
-    return missing.select("event_id", *ids, _timestamp("at").alias("event_timestamp"))
+    missing = _valid(spark, reports, _MISSING, "event_id")
+    return missing.select("event_id", "session_id", "user_id", "product_id", _timestamp("at").alias("event_timestamp"))

@@ -37,11 +37,14 @@ def test_late_rows_correct_earlier_reports(spark, sf001):
     assert seen[0] != seen[1] != seen[2]
 
 
-def test_many_sessions_take_little_time(spark):
+@pytest.mark.parametrize("name, kind", [("stream_cart_reminders", "add_to_cart"), ("stream_missing_orders", "purchase")])
+def test_many_sessions_take_little_time(spark, name, kind):
     """300,000 made-up sessions of one event each: the cost lies in the rows, not in the number of sessions."""
     raw = run_dir(spark, "many_sessions")
-    events = "id as event_id, id as session_id, id as user_id, 'add_to_cart' as event_type, id % 9 as product_id, timestamp_ntz '2026-03-01' as event_timestamp"
+    events = f"id as event_id, id as session_id, id as user_id, '{kind}' as event_type, id % 9 as product_id, timestamp_ntz '2026-03-01' as event_timestamp"
     spark.range(300_000).selectExpr(*events.split(", ")).write.parquet(f"{raw}/shop_events.parquet")
+    order = "-id as order_id, id as session_id, timestamp_ntz '2026-03-01 01:00:00' as order_timestamp"
+    spark.range(100_000).selectExpr(*order.split(", ")).write.parquet(f"{raw}/shop_orders.parquet")
     start = time.monotonic()
-    assert jobs.stream_cart_reminders(spark, raw).count() == 300_000
+    assert getattr(jobs, name)(spark, raw).count() == (300_000 if kind == "add_to_cart" else 200_000)
     assert time.monotonic() - start < 60
