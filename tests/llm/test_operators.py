@@ -258,6 +258,16 @@ def test_rare_topics_get_a_centre(spark):
     assert sorted(t for r in found for t in r.topics) == [0, 1, 2]
 
 
+def test_topics_are_learned_in_small_parts(spark, monkeypatch):
+    """Many rows in one file still reach the learner as many parts."""
+    parts, fit = [], topics.KMeans.fit
+    monkeypatch.setattr(topics, "PART_BYTES", 1 << 16)
+    monkeypatch.setattr(topics.KMeans, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id as doc_id", "concat_ws(' ', id, id * 7, id * 31, id * 101) as text")
+    assert topics.with_topics(rows, topics=2).count() == 20_000
+    assert parts[0] > 1
+
+
 def shares(spark, targets: dict[str, dict[str, float]]) -> dict:
     return {name: spark.createDataFrame([*values.items()], "value string, share double") for name, values in targets.items()}
 
