@@ -11,7 +11,9 @@ import zlib
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -268,6 +270,36 @@ def test_topics_are_learned_in_small_parts(spark, monkeypatch):
     assert parts[0] > 1
 
 
+def test_hashed_words_equal_spark(spark):
+    """Word counts made in bulk are those of Spark's own feature, also where texts meet without white space."""
+    texts = [*corpus()[0].values(), "abc", "def", "\ta\x0bbc  d\u00e9\f\r", "abcd abcde abcdefgh \u20ac"]
+    rows = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+"), "")
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=topics.FEATURES).transform(rows.select("id", words.alias("words")))
+    found = topics.hashed_words(pa.array(texts)).to_pylist()
+    for r in counted.collect():
+        vector = found[r.id]["word_counts"]
+        assert found[r.id]["n_words"] == len(r.words)
+        assert (vector["indices"], vector["values"]) == (r.counts.indices.tolist(), r.counts.values.tolist())
+
+
+@pytest.mark.parametrize("first", [False, True])
+def test_words_of_letters_skip_the_slow_way(monkeypatch, first):
+    """Unless the tokenizer marks where words begin, only words with other characters need all its steps."""
+    tokenizers = pytest.importorskip("tokenizers")
+    split = tokenizers.pre_tokenizers.WhitespaceSplit()
+    marked = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=first, use_regex=False)
+    letters = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    model = tokenizers.Tokenizer(tokenizers.models.BPE(vocab={c: i for i, c in enumerate([*letters, "ab"])}, merges=[("a", "b")]))
+    model.normalizer = tokenizers.normalizers.Lowercase()
+    model.pre_tokenizer = tokenizers.pre_tokenizers.Sequence([split, marked])
+    texts, slow, encoded = ["abba \u00c9t\u00e9 ab7", "ABBA ab\u65e5", ""], [], token_files.WordEncoder._encoded
+    monkeypatch.setattr(token_files.WordEncoder, "_encoded", lambda self, words: slow.extend(words) or encoded(self, words))
+    ids = [i.tolist() for i, _ in token_files.WordEncoder(model.to_str()).encode(pa.array(texts), 999)]
+    assert sum(ids, []) == [i for t in texts for i in [*model.encode(t).ids, 999]]
+    assert {"ab7", "ab\u65e5"} <= set(slow) and ("abba" in slow) == first
+
+
 def shares(spark, targets: dict[str, dict[str, float]]) -> dict:
     return {name: spark.createDataFrame([*values.items()], "value string, share double") for name, values in targets.items()}
 
